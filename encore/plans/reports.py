@@ -19,6 +19,12 @@ from encore.plans.events import distinct_rows, known_user, listener_text, plays,
 from encore.sources import tables as src
 
 
+def exact_sum(x) -> F.Column:
+    """Sum of doubles through a wide decimal, so the result does not depend on row order; 0 when empty."""
+    c = F.col(x) if isinstance(x, str) else x
+    return F.coalesce(F.sum(c.cast("decimal(38,9)")).cast("double"), F.lit(0.0))
+
+
 def _events(spark, base):
     return src.log_events(spark, base)
 
@@ -97,7 +103,7 @@ def user_minutes_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per user and day: distinct plays and minutes listened."""
     p = with_time(known_user(distinct_rows(plays(_events(spark, base)))))
     return p.groupBy(F.col("uid").alias("user_id"), F.col("d").alias("play_date")).agg(
-        F.count(F.lit(1)).alias("plays"), (F.coalesce(F.sum("length"), F.lit(0.0)) / 60.0).alias("minutes")
+        F.count(F.lit(1)).alias("plays"), (exact_sum("length") / 60.0).alias("minutes")
     )
 
 
@@ -146,7 +152,7 @@ def session_summary(spark: SparkSession, base: str) -> DataFrame:
         F.max("t").alias("ended_at"),
         F.count(F.lit(1)).alias("events"),
         F.count_if(is_play).alias("plays"),
-        F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0.0)).alias("listened_seconds"),
+        exact_sum(F.when(is_play, F.col("length"))).alias("listened_seconds"),
     )
 
 

@@ -24,6 +24,7 @@ def spark():
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "8g",
+            "spark.ui.showConsoleProgress": "false",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )
