@@ -59,7 +59,9 @@ def songplays_with_calendar(spark: SparkSession, base: str, wh: Warehouse | None
     fact = dataclasses.replace(SONGPLAYS, layout=by_time)
     wh.replace(fact, pipeline.star_rows("songplays", ev, so))
     wh.replace(dataclasses.replace(TIME, layout=by_time), pipeline.star_rows("time", ev, so))
-    sp, tm = wh.table("songplays"), wh.table("time")
+    # A sort-merge join over matching buckets: no shuffle at any size, and no
+    # broadcast of a time table that grows with the events.
+    sp, tm = wh.table("songplays").hint("merge"), wh.table("time")
     return sp.join(tm, "start_time").select(
         "start_time", sp.user_id, sp.song_id, sp.level, "hour", "day", "week", "month", tm.year, "weekday"
     )
