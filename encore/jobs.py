@@ -6,7 +6,7 @@ raw input tables as ``<name>.parquet``.  ``python -m encore.cli`` runs them.
 
 from __future__ import annotations
 
-from encore.plans import dimension_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
+from encore.plans import approx_jobs, dimension_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
 
 JOBS = {
     "build_songplays": star_jobs.build_songplays,
@@ -76,6 +76,9 @@ JOBS = {
     "append_star_batch": incremental.append_star_batch,
     "incremental_file_load": incremental.incremental_file_load,
     "file_load_exactly_once": incremental.file_load_exactly_once,
+    "approx_distinct_listeners": approx_jobs.approx_distinct_listeners,
+    "approx_length_quantiles": approx_jobs.approx_length_quantiles,
+    "approx_top_songs": approx_jobs.approx_top_songs,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
