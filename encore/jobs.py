@@ -141,3 +141,13 @@ REFERENCE_SQL = {
     "file_load_exactly_once": "plans/rows_per_log_file.sql",
     "incremental_file_load": "plans/files_after_watermark.sql",
 }
+
+# Streaming jobs take a landing folder of log files instead of a table folder;
+# their reference SQL states the result once every file has landed.
+STREAM_REFERENCE_SQL = {
+    "stream_load_log_files": "streaming/staged_log_files.sql",
+    "stream_dedupe_events": "plans/distinct_log_events.sql",
+    "stream_plays_per_minute": "streaming/plays_per_minute.sql",
+    "stream_active_users_window": "streaming/active_users_hourly_windows.sql",
+    "stream_session_windows": "streaming/inactivity_sessions_unnumbered.sql",
+}
