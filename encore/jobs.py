@@ -6,7 +6,7 @@ raw input tables as ``<name>.parquet``.  ``python -m encore.cli`` runs them.
 
 from __future__ import annotations
 
-from encore.plans import approx_jobs, dimension_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
+from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
 
 JOBS = {
     "build_songplays": star_jobs.build_songplays,
@@ -79,6 +79,9 @@ JOBS = {
     "approx_distinct_listeners": approx_jobs.approx_distinct_listeners,
     "approx_length_quantiles": approx_jobs.approx_length_quantiles,
     "approx_top_songs": approx_jobs.approx_top_songs,
+    "artist_graph_rank": graph_jobs.artist_graph_rank,
+    "churn_model": model_jobs.churn_model,
+    "user_taste_clusters": model_jobs.user_taste_clusters,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
