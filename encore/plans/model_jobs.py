@@ -60,13 +60,23 @@ def churn_model(spark: SparkSession, base: str, holdout_mod: int = 5) -> DataFra
     out = scored.select(
         F.col("user_id").cast("int"), F.col("label").cast("int"), vector_to_array("probability")[1].alias("churn_probability")
     )
-    hold = scored.where(F.col("user_id") % holdout_mod == 0)
-    if hold.select("label").distinct().count() == 2:
-        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(hold)
-        print(f"churn_model hold-out ROC area: {auc:.4f}")
+    report_holdout_auc(scored.where(F.col("user_id") % holdout_mod == 0))
     return out
 
 
+def report_holdout_auc(hold: DataFrame) -> float | None:
+    """ROC area of the hold-out users' scores, printed; None when it cannot be computed."""
+    try:
+        if hold.select("label").distinct().count() < 2:
+            return None
+        auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(hold)
+    except Exception as exc:
+        print(f"churn_model hold-out ROC area not computed: {str(exc).splitlines()[0]}")
+        return None
+    print(f"churn_model hold-out ROC area: {auc:.4f}")
+    return auc
+
+
 def taste_shares(spark: SparkSession, base: str) -> DataFrame:
     """Per user and artist: the share of the user's matched plays."""
     ev = src.log_events(spark, base).where((F.col("page") == "NextSong") & has_user("user_id"))
