@@ -6,7 +6,7 @@ raw input tables as ``<name>.parquet``.  ``python -m encore.cli`` runs them.
 
 from __future__ import annotations
 
-from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
+from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, operator_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
 
 JOBS = {
     "build_songplays": star_jobs.build_songplays,
@@ -82,6 +82,36 @@ JOBS = {
     "artist_graph_rank": graph_jobs.artist_graph_rank,
     "churn_model": model_jobs.churn_model,
     "user_taste_clusters": model_jobs.user_taste_clusters,
+    "load_json_paths": operator_jobs.load_json_paths,
+    "load_json_auto": operator_jobs.load_json_auto,
+    "scan_prefix": operator_jobs.scan_prefix,
+    "coerce_on_load": operator_jobs.coerce_on_load,
+    "scan_table": operator_jobs.scan_table,
+    "append_positional": operator_jobs.append_positional,
+    "append_columns": operator_jobs.append_columns,
+    "create_table": operator_jobs.create_table,
+    "drop_table": operator_jobs.drop_table,
+    "reset_schema": operator_jobs.reset_schema,
+    "load_staging": operator_jobs.load_staging,
+    "layout_bucketed": operator_jobs.layout_bucketed,
+    "layout_replicated": operator_jobs.layout_replicated,
+    "layout_sorted": operator_jobs.layout_sorted,
+    "project": operator_jobs.project,
+    "rename_to_target": operator_jobs.rename_to_target,
+    "filter_equals": operator_jobs.filter_equals,
+    "left_join_two_keys": operator_jobs.left_join_two_keys,
+    "null_default": operator_jobs.null_default,
+    "epoch_millis_to_ts": operator_jobs.epoch_millis_to_timestamp,
+    "ts_hour": operator_jobs.hour_of_event,
+    "ts_day": operator_jobs.day_of_event,
+    "ts_week": operator_jobs.week_of_event,
+    "ts_month_name": operator_jobs.month_name_of_event,
+    "ts_year": operator_jobs.year_of_event,
+    "ts_weekday_name": operator_jobs.weekday_name_of_event,
+    "cast_text_to_int": operator_jobs.cast_text_to_int,
+    "numeric_scale_zero": operator_jobs.numeric_scale_zero,
+    "audit_primary_key": quality.audit_primary_keys,
+    "identity_column": star_jobs.assign_identity,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
@@ -143,6 +173,32 @@ REFERENCE_SQL = {
     "write_sorted_dimensions": "plans/sorted_table_counts.sql",
     "file_load_exactly_once": "plans/rows_per_log_file.sql",
     "incremental_file_load": "plans/files_after_watermark.sql",
+    "scan_prefix": "plans/lines_under_prefix.sql",
+    "coerce_on_load": "plans/staged_log_events.sql",
+    "scan_table": "plans/staged_song_records.sql",
+    "append_positional": "plans/artists_dimension.sql",
+    "create_table": "plans/created_tables.sql",
+    "drop_table": "plans/dropped_tables.sql",
+    "reset_schema": "plans/reset_tables.sql",
+    "load_staging": "plans/staging_row_counts.sql",
+    "layout_bucketed": "plans/time_dimension.sql",
+    "layout_sorted": "plans/songs_dimension.sql",
+    "project": "plans/songs_dimension.sql",
+    "rename_to_target": "plans/artists_dimension.sql",
+    "filter_equals": "plans/play_events.sql",
+    "left_join_two_keys": "plans/events_with_song_ids.sql",
+    "null_default": "plans/user_key_default.sql",
+    "epoch_millis_to_ts": "plans/event_timestamps.sql",
+    "ts_hour": "plans/event_hours.sql",
+    "ts_day": "plans/event_days.sql",
+    "ts_week": "plans/event_weeks.sql",
+    "ts_month_name": "plans/event_month_names.sql",
+    "ts_year": "plans/event_years.sql",
+    "ts_weekday_name": "plans/event_weekday_names.sql",
+    "cast_text_to_int": "plans/user_id_casts.sql",
+    "numeric_scale_zero": "plans/truncated_numbers.sql",
+    "audit_primary_key": "plans/duplicate_primary_keys.sql",
+    "identity_column": "plans/dense_songplay_ids.sql",
 }
 
 # Streaming jobs take a landing folder of log files instead of a table folder;

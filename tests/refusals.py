@@ -31,6 +31,15 @@ JOB_RULES = {
     "stage_log_events": ("log_events_staging",),
     "stage_song_records": ("songs_staging",),
     "assign_identity": (),
+    "scan_table": ("songs_staging",),
+    "create_table": ("songs_staging",),
+    "drop_table": ("songs_staging",),
+    "reset_schema": ("songs_staging",),
+    "load_staging": ("log_events_staging", "songs_staging"),
+    "layout_bucketed": ("time",),
+    "layout_sorted": ("songs",),
+    "layout_replicated": ("songplays", "songs"),
+    "append_columns": ("songplays",),
 }
 
 
