@@ -6,7 +6,7 @@ raw input tables as ``<name>.parquet``.  ``python -m encore.cli`` runs them.
 
 from __future__ import annotations
 
-from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, operator_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
+from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, operator_jobs, similarity_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
 
 JOBS = {
     "build_songplays": star_jobs.build_songplays,
@@ -82,6 +82,9 @@ JOBS = {
     "artist_graph_rank": graph_jobs.artist_graph_rank,
     "churn_model": model_jobs.churn_model,
     "user_taste_clusters": model_jobs.user_taste_clusters,
+    "co_listened_artists": similarity_jobs.co_listened_artists,
+    "near_duplicate_titles": similarity_jobs.near_duplicate_titles,
+    "song_recommendations": similarity_jobs.song_recommendations,
     "load_json_paths": operator_jobs.load_json_paths,
     "load_json_auto": operator_jobs.load_json_auto,
     "scan_prefix": operator_jobs.scan_prefix,
@@ -173,6 +176,7 @@ REFERENCE_SQL = {
     "write_sorted_dimensions": "plans/sorted_table_counts.sql",
     "file_load_exactly_once": "plans/rows_per_log_file.sql",
     "incremental_file_load": "plans/files_after_watermark.sql",
+    "co_listened_artists": "plans/co_listened_artists.sql",
     "scan_prefix": "plans/lines_under_prefix.sql",
     "coerce_on_load": "plans/staged_log_events.sql",
     "scan_table": "plans/staged_song_records.sql",

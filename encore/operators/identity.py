@@ -28,6 +28,28 @@ def sparse_ids(df: DataFrame, name: str, base: int | Column = 0) -> DataFrame:
     return df.select((b + F.monotonically_increasing_id()).alias(name), *df.columns)
 
 
+def compact_ids(df: DataFrame, name: str, base: int = 0) -> tuple[DataFrame, int]:
+    """Prepend ``name``: ids ``base .. base+n-1`` with no gaps (which row gets which is open).
+
+    One pass counts the rows of each partition (a list as long as the partition
+    count, so bounded); the second adds each partition's offset to the row's
+    position within its partition.  Returns the rows and n.  The input must be
+    deterministic, as any re-read file source is.
+    """
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    counts = dict(tagged.groupBy(F.shiftright("_mid", 33).alias("p")).count().collect())
+    offsets, total = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    if not offsets:
+        return df.select(F.lit(None).cast("long").alias(name), *df.columns).limit(0), 0
+    table = F.array(*[F.lit(o) for o in offsets])
+    part = F.shiftright("_mid", 33).cast("int")
+    ids = F.lit(int(base)) + F.element_at(table, part + 1) + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
+    return tagged.select(ids.alias(name), *df.columns), total
+
+
 def next_id(df: DataFrame, name: str) -> int:
     """One more than the largest id in ``df`` (0 when empty)."""
     row = df.agg(F.max(name)).first()

@@ -27,42 +27,42 @@ def transition_edges(events: DataFrame) -> DataFrame:
     return moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-13, check_every: int = 10, max_iter: int = 2000) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None, check_every: int = 10,
+             max_iter: int = 2000) -> DataFrame:
     """Stationary ranks (summing to 1) of the damped walk; nodes without out-edges jump uniformly.
 
-    Each iteration's ranks are cached so the next one reads them without
-    recomputation; every ``check_every`` iterations they are checkpointed and
-    the L1 change is measured against ``tol``.
+    Each step spreads rank along out-edges, ``y = d * inflow``; the teleport and
+    dangling mass together are whatever keeps the total at 1, added evenly:
+    ``rank = y + (1 - sum(y)) / n``.  So a step is one join, one aggregation and
+    one sum.  Steps are cached; every ``check_every`` steps the ranks are
+    checkpointed and the L1 change is compared with ``tol`` (by default small
+    enough that the smallest rank is within 1e-6 relative of the fixed point).
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     n = nodes.count()
+    tol = tol if tol is not None else 5e-9 / n
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint(eager=True)
-    sources = out_w.select(F.col("src").alias("node")).checkpoint(eager=True)
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    prev = ranks
+    prev, cached = ranks, None
     for i in range(1, max_iter + 1):
-        # Rank mass on nodes without out-edges, spread evenly over all nodes.
-        dangling = ranks.join(sources, "node", "left_anti").agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
         flow = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("p") * F.col("rank")).alias("inflow")
+            (F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("y")
         )
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = nodes.join(flow, "node", "left").select("node", (F.lit(base) + damping * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"))
+        y = nodes.join(flow, "node", "left").select("node", F.coalesce(F.col("y"), F.lit(0.0)).alias("y"))
+        y = y.checkpoint(eager=True) if i % check_every == 0 else y.cache()
+        spread = y.agg(F.sum("y")).first()[0] or 0.0
+        nxt = y.select("node", (F.col("y") + F.lit((1.0 - spread) / n)).alias("rank"))
+        if cached is not None:
+            cached.unpersist()
+        cached = y if i % check_every else None
+        ranks = nxt
         if i % check_every == 0:
-            nxt = nxt.checkpoint(eager=True)
             delta = nxt.join(prev.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            ranks.unpersist()
-            ranks = prev = nxt
+            prev = nxt
             if delta < tol:
                 break
-        else:
-            nxt = nxt.cache()
-            nxt.count()
-            if ranks is not prev:
-                ranks.unpersist()
-            ranks = nxt
     return ranks
 
 

@@ -120,14 +120,18 @@ def file_plan(events: DataFrame, arrivals: DataFrame, batch_files: int) -> DataF
 
 
 def load_files_in_order(spark: SparkSession, events: DataFrame, arrivals: DataFrame, root: str,
-                        batch_files: int = 32, max_batches: int | None = None) -> bool:
+                        batch_files: int = 32, max_batches: int | None = None, batch_limit: int = 256) -> bool:
     """Load pending batches in arrival order into ``root``/staging; True when all are done.
 
+    Batches hold at least ``batch_files`` files, and more when needed to keep
+    the number of batches within ``batch_limit`` (each batch is one job).
     ``max_batches`` bounds one run (a scheduler slot); calling again resumes.
     """
     plan_path, land_path, stage_path, done_path = (f"{root}/{n}" for n in ("plan", "landing", "staging", "progress"))
     if not _exists(spark, plan_path):
-        file_plan(events, arrivals, batch_files).write.mode("overwrite").parquet(plan_path)
+        n_files = events.select("log_file").distinct().count()
+        size = max(batch_files, -(-n_files // batch_limit))
+        file_plan(events, arrivals, size).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
     if not _exists(spark, land_path):
         events.join(plan.select("log_file", "batch"), "log_file").write.mode("overwrite").partitionBy("batch").parquet(land_path)

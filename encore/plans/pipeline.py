@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.identity import next_id
@@ -35,14 +35,9 @@ class BuildFailed(RuntimeError):
         self.completed = completed
 
 
-def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    """Attach a row counter that is filled by whichever action writes ``df``."""
-    obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
-def rows_of(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
+def written_rows(spark: SparkSession, location: str) -> int:
+    """Rows stored under a table folder (Parquet footers hold the counts, so no data pages are read)."""
+    return spark.read.parquet(location).count()
 
 
 def star_rows(name: str, staged_events: DataFrame, staged_songs: DataFrame, id_base=0) -> DataFrame:
@@ -61,15 +56,16 @@ def star_rows(name: str, staged_events: DataFrame, staged_songs: DataFrame, id_b
 
 
 def append_table(wh: Warehouse, name: str, rows: DataFrame) -> int:
-    df, obs = counted(rows, name)
-    wh.append(name, df)
-    return rows_of(obs)
+    """Append ``rows``; returns how many were added (the table's count after minus before)."""
+    before = wh.row_count(name) if wh.exists(name) else 0
+    wh.append(name, rows)
+    return wh.row_count(name) - before
 
 
 def replace_table(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
-    df, obs = counted(rows, name)
-    loc = wh.replace(SPECS[name], df)
-    return loc, rows_of(obs)
+    """Write ``rows`` as the table's new version; returns its folder and row count."""
+    loc = wh.replace(SPECS[name], rows)
+    return loc, written_rows(wh.spark, loc)
 
 
 def build_one(wh: Warehouse, name: str, staged_events: DataFrame, staged_songs: DataFrame) -> int:
