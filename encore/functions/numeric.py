@@ -47,6 +47,19 @@ INT_RANGE = (-(2**31), 2**31 - 1)
 LONG_RANGE = (-(2**63), 2**63 - 1)
 
 
+def whole_text_value(text: Column | str, dtype: str = "int") -> Column:
+    """Text holding a whole number as ``dtype``: NULL for NULL, empty, blank or unparsable text.
+
+    Plain integers take the fast cast; only other text (``123.0``, ``1e3``)
+    goes through a wide decimal, kept when it is whole and in range.
+    """
+    raw = blank_to_null(text)
+    d = raw.try_cast(WIDE)
+    lo, hi = INT_RANGE if dtype == "int" else LONG_RANGE
+    slow = F.when(d.isNotNull() & is_whole_in_range(d, lo, hi), d.cast(dtype))
+    return F.coalesce(raw.try_cast(dtype), slow)
+
+
 def whole_text_to_int(text: Column | str, dtype: str = "int") -> tuple[Column, Column]:
     """Parse text holding a whole number into ``dtype``.
 
@@ -54,10 +67,6 @@ def whole_text_to_int(text: Column | str, dtype: str = "int") -> tuple[Column, C
     is true where the text is present but is not a whole number in range.
     A whole float such as ``123.0`` is accepted.
     """
-    raw = blank_to_null(text)
-    d = raw.try_cast(WIDE)
-    lo, hi = INT_RANGE if dtype == "int" else LONG_RANGE
-    ok = d.isNotNull() & is_whole_in_range(d, lo, hi)
-    value = F.when(ok, d.cast(dtype))
-    bad = raw.isNotNull() & ~F.coalesce(ok, F.lit(False))
+    value = whole_text_value(text, dtype)
+    bad = blank_to_null(text).isNotNull() & value.isNull()
     return value, bad
