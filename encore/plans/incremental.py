@@ -19,6 +19,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.frames import literal_rows
 from encore.operators.identity import dense_ids
 from encore.plans import pipeline
 from encore.plans.quality import name_date
@@ -104,7 +105,7 @@ def incremental_file_load(spark: SparkSession, base: str, wh: Warehouse | None =
     path = wh.new_location("log_events_by_file")
     incremental_load(spark, events, arrivals, path, None, watermark)
     new_files, mark = incremental_load(spark, events, arrivals, path, watermark)
-    spark.createDataFrame([(watermark, mark)], "previous timestamp, reached timestamp").write.mode("append").parquet(f"{path}_watermarks")
+    literal_rows(spark, [(watermark, mark)], "previous timestamp, reached timestamp").write.mode("append").parquet(f"{path}_watermarks")
     return spark.read.parquet(path).join(new_files, "log_file", "left_semi").select("log_file", *STAGED_COLS)
 
 
@@ -149,7 +150,7 @@ def load_files_in_order(spark: SparkSession, events: DataFrame, arrivals: DataFr
         landed = spark.read.parquet(land_path).where(F.col("batch") == F.lit(b)).drop("batch")
         rows = stage_events(landed, keep=("log_file",)).withColumn("batch", F.lit(b))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(stage_path)
-        spark.createDataFrame([(b,)], "batch long").write.mode("append").parquet(done_path)
+        literal_rows(spark, [(b,)], "batch long").write.mode("append").parquet(done_path)
         ran += 1
     return True
 

@@ -18,6 +18,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.frames import literal_rows
 from encore.plans import pipeline
 from encore.plans.star_jobs import _staged
 from encore.schema import SONGPLAYS, SPECS, TIME, Layout
@@ -91,5 +92,5 @@ def write_sorted_dimensions(spark: SparkSession, base: str, wh: Warehouse | None
     for name in pipeline.STAR_ORDER:
         _, n = pipeline.replace_table(wh, name, pipeline.star_rows(name, ev, so))
         out.append((name, SPECS[name].layout.sort_key, n))
-    return spark.createDataFrame(out, "table_name string, sort_column string, row_count bigint")
+    return literal_rows(spark, out, "table_name string, sort_column string, row_count bigint")
 

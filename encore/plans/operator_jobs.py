@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.frames import literal_rows
 from encore.functions.calendar import epoch_millis_to_ts, ts_day, ts_hour, ts_month_name, ts_week, ts_weekday_name, ts_year
 from encore.functions.numeric import truncate_whole, whole_text_to_int
 from encore.operators.matching import left_join_two_keys as join_two_keys
@@ -76,7 +77,7 @@ def _tables_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
         exists = wh.exists(spec.name)
         cols = [f"{f.name} {f.dataType.simpleString()}" for f in wh.table(spec.name).schema.fields] if exists else []
         rows.append((spec.name, exists, cols, wh.row_count(spec.name) if exists else None))
-    return spark.createDataFrame(rows, "table_name string, exists boolean, columns array<string>, row_count bigint")
+    return literal_rows(spark, rows, "table_name string, exists boolean, columns array<string>, row_count bigint")
 
 
 def create_table(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
@@ -113,7 +114,7 @@ def load_staging(spark: SparkSession, base: str, wh: Warehouse | None = None) ->
     """Append typed events, then songs, to the staging tables; rows added to each."""
     wh = wh or Warehouse.fresh(spark)
     done = pipeline.load_staging(wh, src.log_events(spark, base).drop("log_file"), src.song_records(spark, base).drop("song_file"))
-    return spark.createDataFrame(done, "table_name string, rows_added bigint")
+    return literal_rows(spark, done, "table_name string, rows_added bigint")
 
 
 # -- layouts ---------------------------------------------------------------------------

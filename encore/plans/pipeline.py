@@ -17,6 +17,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.frames import literal_rows
 from encore.operators.identity import next_id
 from encore.plans import star
 from encore.plans.staging import stage_events, stage_songs
@@ -120,7 +121,7 @@ class RefreshLog:
     def record(self, step: str, tables: list[tuple[str, str, int]]) -> None:
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(self.run_id, step, t, loc, n, now) for t, loc, n in tables]
-        self.spark.createDataFrame(rows, self.SCHEMA).coalesce(1).write.insertInto(self.name)
+        literal_rows(self.spark, rows, self.SCHEMA).write.insertInto(self.name)
 
 
 def full_refresh(
@@ -178,7 +179,7 @@ def full_refresh(
         if step == stop_after:
             break
     rows = [(t.name, int(counts.get(t.name, 0))) for t in ALL_TABLES]
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+    return literal_rows(spark, rows, "table_name string, row_count bigint")
 
 
 def table_counts(spark: SparkSession, wh: Warehouse, names=None) -> DataFrame:

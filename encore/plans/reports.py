@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.frames import literal_rows
 from encore.functions.calendar import epoch_millis_to_ts, ts_weekday_name, week_start
 from encore.functions.text import platform, state_codes
 from encore.operators.matching import exact_match_flag
@@ -252,7 +253,7 @@ def upgrade_funnel(spark: SparkSession, base: str) -> DataFrame:
         b = per_user.where(F.col("page") == submit).select("user_id", F.col("last_ts").alias("_b"))
         reached.append(a.join(b, "user_id").where(F.col("_b") > F.col("_a")).agg(F.count(F.lit(1)).alias("users_reached_after")).select(F.lit(page).alias("page"), "users_reached_after"))
     r = reached[0].unionByName(reached[1])
-    all_pages = spark.createDataFrame([(p, i) for i, (p, _) in enumerate(FUNNEL)], "page string, _ord int")
+    all_pages = literal_rows(spark, [(p, i) for i, (p, _) in enumerate(FUNNEL)], "page string, _ord int")
     return all_pages.join(base_counts, "page", "left").join(r, "page", "left").select(
         "page",
         F.coalesce("users", F.lit(0)).cast("long").alias("users"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from encore.frames import literal_rows
 from encore.operators.identity import dense_ids
 from encore.plans import pipeline, star
 from encore.plans.staging import stage_events, stage_songs
@@ -60,7 +61,7 @@ def build_star(spark: SparkSession, base: str, wh: Warehouse | None = None) -> D
     wh = wh or Warehouse.fresh(spark)
     ev, so = _staged(spark, base)
     done = pipeline.build_star(wh, ev, so)
-    return spark.createDataFrame(done, "table_name string, rows_added bigint")
+    return literal_rows(spark, done, "table_name string, rows_added bigint")
 
 
 def full_refresh(spark: SparkSession, base: str, wh: Warehouse | None = None, run_id: str | None = None) -> DataFrame:
