@@ -8,13 +8,13 @@ current maximum plus one as the base, so ids are never reused.
 funnelling rows through one task: rows are range-partitioned on the order
 (plus a random tie-break, so even a key held by a third of all rows spreads
 over many tasks), sorted within each range, materialised once, and then offset
-by the row counts of the ranges before them.  The offset table has one row
-per range, so its broadcast is bounded by the partition count.
+by the row counts of the ranges before them.  The counts, one per range, are
+bounded by the partition count and travel to the tasks as a literal array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.warehouse import checkpoint_root
@@ -74,12 +74,14 @@ def dense_ids(df: DataFrame, name: str, order: list[Column], partitions: int | N
         .withColumn("_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
-    counts = ranged.groupBy(F.shiftright("_mid", 33).alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, ["_before"])
-    return ranged.join(F.broadcast(offsets), F.shiftright("_mid", 33) == F.col("_part")).select(
-        (F.lit(base) + F.col("_before") + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).alias(name),
-        *cols,
-    )
+    # One count per range: a list as long as the partition count, so bounded.
+    counts = dict(ranged.groupBy(F.shiftright("_mid", 33).alias("p")).count().collect())
+    offsets, total = [], 0
+    for p in range(max(counts) + 1 if counts else 0):
+        offsets.append(total)
+        total += counts.get(p, 0)
+    if not offsets:
+        return ranged.select(F.lit(None).cast("long").alias(name), *cols)
+    part = F.shiftright("_mid", 33).cast("int")
+    before = F.element_at(F.array(*[F.lit(o) for o in offsets]), part + 1)
+    return ranged.select((F.lit(base) + before + F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))).alias(name), *cols)
