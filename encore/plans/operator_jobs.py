@@ -37,7 +37,10 @@ def load_json_auto(spark: SparkSession, base: str) -> DataFrame:
 
 
 def scan_prefix(spark: SparkSession, base: str, prefix: str = "log_data/2018/11/") -> DataFrame:
-    """Raw log lines of every file under a path prefix, nested folders included."""
+    """Raw log lines of every file under a path prefix, nested folders included.
+
+    Over files in storage the same selection is ``encore.sources.files.log_file_lines(spark, prefix)``.
+    """
     return src.log_lines(spark, base).where(F.col("file_path").startswith(prefix))
 
 
