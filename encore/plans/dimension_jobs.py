@@ -18,7 +18,8 @@ from encore.plans.events import plays
 from encore.plans.quality import name_date
 from encore.schema import ARTISTS, USERS
 from encore.sources import tables as src
-from encore.warehouse import Warehouse, checkpoint_root
+from encore.versioned import VersionedFolder
+from encore.warehouse import Warehouse
 
 USER_ATTRS = ("first_name", "last_name", "gender", "level")
 
@@ -78,26 +79,23 @@ def _bucketed_users(df: DataFrame) -> DataFrame:
     return df.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(MERGE_BUCKETS)).cast("int"))
 
 
-def upsert_users(spark: SparkSession, path: str, batch_events: DataFrame) -> None:
-    """Merge a batch of events into the keyed users table stored at ``path``.
+def upsert_users(spark: SparkSession, users: VersionedFolder, batch_events: DataFrame) -> None:
+    """Merge a batch of events into the keyed users table.
 
     The table keeps each user's order key and is partitioned by a hash bucket
-    of user_id; only buckets holding changed or new users are rewritten (dynamic
-    partition overwrite), so other users' files stay untouched.
+    of user_id; only buckets holding changed or new users get a new version,
+    so other users' files stay untouched.
     """
-    stored = spark.read.parquet(path)
+    stored = users.read()
     incoming = _bucketed_users(latest_per_user(batch_events))
     joined = incoming.alias("n").join(stored.alias("o"), "user_id", "left")
     changed = joined.where(F.col("o._key").isNull() | (F.col("n._key") > F.col("o._key"))).select(
         "user_id", *[F.col(f"n.{a}").alias(a) for a in USER_ATTRS], F.col("n._key").alias("_key"), F.col("n.bucket").alias("bucket")
-    )
-    touched = changed.select("bucket").distinct()
-    keep = stored.join(touched, "bucket", "left_semi").join(changed.select("user_id"), "user_id", "left_anti")
-    # The merge reads the folder it rewrites, so its result is checkpointed to
-    # the shared checkpoint folder before the overwrite.
-    checkpoint_root(spark)
-    merged = keep.select(*changed.columns).unionByName(changed).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    ).cache()
+    touched = [r[0] for r in changed.select("bucket").distinct().collect()]  # at most MERGE_BUCKETS values
+    keep = stored.where(F.col("bucket").isin(touched)).join(changed.select("user_id"), "user_id", "left_anti")
+    users.write(keep.select(*changed.columns).unionByName(changed), keys=touched)
+    changed.unpersist()
 
 
 def upsert_users_latest(spark: SparkSession, base: str, wh: Warehouse | None = None, split: str = "2018-12-01") -> DataFrame:
@@ -106,10 +104,10 @@ def upsert_users_latest(spark: SparkSession, base: str, wh: Warehouse | None = N
     ev = src.log_events(spark, base).withColumn("_fd", name_date("log_file"))
     first = ev.where(F.col("_fd") < F.lit(split)).drop("_fd")
     later = ev.where(~(F.col("_fd") < F.lit(split)) | F.col("_fd").isNull()).drop("_fd")
-    path = wh.new_location("users_keyed")
-    _bucketed_users(latest_per_user(first)).write.partitionBy("bucket").parquet(path)
-    upsert_users(spark, path, later)
-    return spark.read.parquet(path).select("user_id", *USER_ATTRS)
+    users = VersionedFolder(spark, wh.new_location("users_keyed"), "bucket")
+    users.write(_bucketed_users(latest_per_user(first)))
+    upsert_users(spark, users, later)
+    return users.read().select("user_id", *USER_ATTRS)
 
 
 # -- forgiving catalogue matches ---------------------------------------------------

@@ -3,13 +3,13 @@
 * ``append_star_batch`` appends a later batch of log files to an existing fact,
   continuing its ids above the current maximum.
 * ``incremental_file_load`` stages only files listed after a watermark; staging
-  is partitioned by the date in the file name, and the partitions touched by
-  new or re-written files are rewritten with dynamic partition overwrite, so a
-  re-written file replaces its earlier rows and nothing else is touched.
-* ``file_load_exactly_once`` loads files in arrival order in small batches.
-  A durable plan fixes each file's batch, every batch is written to its own
-  partition (overwritten, never appended, when redone), and a progress table
-  records completed batches, so any stop and restart stages each file once.
+  is partitioned by the date in the file name, and each partition touched by
+  new or re-written files gets a new recorded version, so a re-written file
+  replaces its earlier rows and nothing else is touched (or deleted).
+* ``file_load_exactly_once`` loads files in arrival order in batches.  A
+  recorded plan fixes each file's batch, every batch is stored as its own
+  recorded version, and readers take one version per batch, so any stop and
+  restart stages each file exactly once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ from encore.plans import pipeline
 from encore.plans.quality import name_date
 from encore.plans.staging import stage_events, stage_songs
 from encore.sources import tables as src
-from encore.warehouse import Warehouse, checkpoint_root
+from encore.versioned import VersionedFolder
+from encore.warehouse import Warehouse
 
 STAGED_COLS = [
     "artist", "auth", "first_name", "gender", "item_in_session", "last_name", "length", "level", "location",
@@ -54,24 +55,18 @@ def _utc(ts: dt.datetime) -> F.Column:
     return F.timestamp_micros(F.lit(int(ts.timestamp() * 1_000_000)))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def staged_by_file(events: DataFrame) -> DataFrame:
     """Typed staging columns with the source file and its name date (the partition column)."""
     return stage_events(events, keep=("log_file",)).withColumn("file_date", name_date("log_file"))
 
 
-def incremental_load(spark: SparkSession, events: DataFrame, arrivals: DataFrame, path: str, after: dt.datetime | None,
-                     upto: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime | None]:
-    """Stage files listed in (``after``, ``upto``] into the date-partitioned table at ``path``.
+def incremental_load(spark: SparkSession, events: DataFrame, arrivals: DataFrame, staging: VersionedFolder,
+                     after: dt.datetime | None, upto: dt.datetime | None = None) -> tuple[DataFrame, dt.datetime | None]:
+    """Stage files listed in (``after``, ``upto``] into date-partitioned staging.
 
-    Returns the new files' list and the new watermark (latest listing seen).
+    Every date partition touched by a new or re-written file gets a new
+    version: its other files' rows plus the new rows.  Returns the new files'
+    list and the new watermark (the latest listing seen).
     """
     window = arrivals
     if after is not None:
@@ -80,15 +75,12 @@ def incremental_load(spark: SparkSession, events: DataFrame, arrivals: DataFrame
         window = window.where(F.col("modified_at") <= _utc(upto))
     new_files = window.select(F.col("file_path").alias("log_file")).distinct()
     rows = staged_by_file(events.join(new_files, "log_file", "left_semi"))
-    if _exists(spark, path):
+    current = staging.read()
+    if current is not None:
         dates = rows.select("file_date").distinct()
-        kept = spark.read.parquet(path).join(dates, "file_date", "left_semi").join(new_files, "log_file", "left_anti")
-        checkpoint_root(spark)
-        # The rewrite reads the folder it replaces, so its input is checkpointed first.
-        out = kept.select(*rows.columns).unionByName(rows).checkpoint(eager=True)
-    else:
-        out = rows
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date").parquet(path)
+        kept = current.join(dates, "file_date", "left_semi").join(new_files, "log_file", "left_anti")
+        rows = kept.select(*rows.columns).unionByName(rows)
+    staging.write(rows)
     mark = window.agg(F.max("modified_at")).first()[0]
     return new_files, mark
 
@@ -103,10 +95,11 @@ def incremental_file_load(spark: SparkSession, base: str, wh: Warehouse | None =
     wh = wh or Warehouse.fresh(spark)
     events, arrivals = src.log_events(spark, base), src.file_arrivals(spark, base)
     path = wh.new_location("log_events_by_file")
-    incremental_load(spark, events, arrivals, path, None, watermark)
-    new_files, mark = incremental_load(spark, events, arrivals, path, watermark)
-    literal_rows(spark, [(watermark, mark)], "previous timestamp, reached timestamp").write.mode("append").parquet(f"{path}_watermarks")
-    return spark.read.parquet(path).join(new_files, "log_file", "left_semi").select("log_file", *STAGED_COLS)
+    staging = VersionedFolder(spark, path, "file_date")
+    incremental_load(spark, events, arrivals, staging, None, watermark)
+    new_files, mark = incremental_load(spark, events, arrivals, staging, watermark)
+    literal_rows(spark, [(watermark, mark)], "previous timestamp, reached timestamp").write.mode("append").parquet(f"{path}/watermarks")
+    return staging.read().join(new_files, "log_file", "left_semi").select("log_file", *STAGED_COLS)
 
 
 # -- exactly-once file loading ----------------------------------------------------------
@@ -125,32 +118,34 @@ def load_files_in_order(spark: SparkSession, events: DataFrame, arrivals: DataFr
     """Load pending batches in arrival order into ``root``/staging; True when all are done.
 
     Batches hold at least ``batch_files`` files, and more when needed to keep
-    the number of batches within ``batch_limit`` (each batch is one job).
-    ``max_batches`` bounds one run (a scheduler slot); calling again resumes.
+    the number of batches within ``batch_limit`` (each batch is one job).  The
+    plan (each file's batch), the landed rows and each staged batch are stored
+    as recorded versions, so a restart reuses the plan, skips recorded batches
+    and stores a fresh version of an interrupted one.  ``max_batches`` bounds
+    one run (a scheduler slot); calling again resumes.
     """
-    plan_path, land_path, stage_path, done_path = (f"{root}/{n}" for n in ("plan", "landing", "staging", "progress"))
-    if not _exists(spark, plan_path):
+    plan_store = VersionedFolder(spark, f"{root}/plan", "plan_id")
+    landing = VersionedFolder(spark, f"{root}/landing", "batch")
+    staging = VersionedFolder(spark, f"{root}/staging", "batch")
+    plan = plan_store.read()
+    if plan is None:
         n_files = events.select("log_file").distinct().count()
         size = max(batch_files, -(-n_files // batch_limit))
-        file_plan(events, arrivals, size).write.mode("overwrite").parquet(plan_path)
-    plan = spark.read.parquet(plan_path)
-    if not _exists(spark, land_path):
-        events.join(plan.select("log_file", "batch"), "log_file").write.mode("overwrite").partitionBy("batch").parquet(land_path)
-    done = set()
-    if _exists(spark, done_path):
-        # One row per completed batch: bounded by the batch count.
-        done = {r[0] for r in spark.read.parquet(done_path).select("batch").distinct().collect()}
+        plan_store.write(file_plan(events, arrivals, size).withColumn("plan_id", F.lit(0)), keys=[0])
+        plan = plan_store.read()
+    # One value per batch: bounded by ``batch_limit``.
     batches = [r[0] for r in plan.select("batch").distinct().orderBy("batch").collect()]
+    if len(landing.keys()) < len(batches):
+        landing.write(events.join(plan.select("log_file", "batch"), "log_file"), keys=batches)
+    done = {int(k) for k in staging.keys()}
     ran = 0
     for b in batches:
         if b in done:
             continue
         if max_batches is not None and ran >= max_batches:
             return False
-        landed = spark.read.parquet(land_path).where(F.col("batch") == F.lit(b)).drop("batch")
-        rows = stage_events(landed, keep=("log_file",)).withColumn("batch", F.lit(b))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(stage_path)
-        literal_rows(spark, [(b,)], "batch long").write.mode("append").parquet(done_path)
+        landed = landing.read().where(F.col("batch") == F.lit(b)).drop("batch")
+        staging.write(stage_events(landed, keep=("log_file",)).withColumn("batch", F.lit(b)), keys=[b])
         ran += 1
     return True
 
@@ -162,6 +157,6 @@ def file_load_exactly_once(spark: SparkSession, base: str, wh: Warehouse | None
     events, arrivals = src.log_events(spark, base), src.file_arrivals(spark, base)
     while not load_files_in_order(spark, events, arrivals, root, max_batches=step):
         pass
-    staged = spark.read.parquet(f"{root}/staging")
+    staged = VersionedFolder(spark, f"{root}/staging", "batch").read()
     return staged.groupBy("log_file").agg(F.count(F.lit(1)).alias("staged_rows"))
 
