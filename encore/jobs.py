@@ -6,7 +6,20 @@ raw input tables as ``<name>.parquet``.  ``python -m encore.cli`` runs them.
 
 from __future__ import annotations
 
-from encore.plans import approx_jobs, dimension_jobs, graph_jobs, model_jobs, operator_jobs, similarity_jobs, incremental, layout_jobs, load_jobs, quality, reports, star_jobs
+from encore.plans import (
+    approx_jobs,
+    dimension_jobs,
+    graph_jobs,
+    incremental,
+    layout_jobs,
+    load_jobs,
+    model_jobs,
+    operator_jobs,
+    quality,
+    reports,
+    similarity_jobs,
+    star_jobs,
+)
 
 JOBS = {
     "build_songplays": star_jobs.build_songplays,
