@@ -70,7 +70,10 @@ def replace_table(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
 
 
 def build_one(wh: Warehouse, name: str, staged_events: DataFrame, staged_songs: DataFrame) -> int:
-    """Append one star table; the fact's ids continue above its current maximum."""
+    """Append one star table; the fact's ids continue above its current maximum.
+
+    Continuing ids this way assumes one writer appends to the fact at a time.
+    """
     base = next_id(wh.table("songplays"), "songplay_id") if name == "songplays" and wh.exists("songplays") else 0
     return append_table(wh, name, star_rows(name, staged_events, staged_songs, base))
 
