@@ -68,3 +68,21 @@ def test_results_ignore_partitioning_and_zone(spark, job):
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
     assert results[0] == results[1]
+
+
+def test_refresh_resumes_after_catalog_loss(spark):
+    base = data_dir("sf0.001")
+    from encore.sources import tables as src
+
+    ev = src.log_events(spark, base).drop("log_file")
+    so = src.song_records(spark, base).drop("song_file")
+    wh = Warehouse.fresh(spark)
+    pipeline.full_refresh(spark, wh, ev, so, run_id="r1", stop_after="songplays")
+    # A new session starts with an empty catalog: drop every entry (the files stay).
+    for t in spark.catalog.listTables(wh.database):
+        spark.sql(f"DROP TABLE IF EXISTS `{wh.database}`.`{t.name}`")
+    again = Warehouse(spark, wh.root, wh.database, wh.buckets)
+    resumed = {r.table_name: r.row_count for r in pipeline.full_refresh(spark, again, ev, so, run_id="r1").collect()}
+    fresh = {r.table_name: r.row_count for r in pipeline.full_refresh(spark, Warehouse.fresh(spark), ev, so).collect()}
+    assert resumed == fresh
+    assert {t: again.row_count(t) for t in fresh} == fresh
