@@ -31,12 +31,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
              max_iter: int = 2000) -> DataFrame:
     """Stationary ranks (summing to 1) of the damped walk; nodes without out-edges jump uniformly.
 
-    Each step spreads rank along out-edges, ``y = d * inflow``; the teleport and
-    dangling mass together are whatever keeps the total at 1, added evenly:
-    ``rank = y + (1 - sum(y)) / n``.  So a step is one join, one aggregation and
-    one sum.  Steps are cached; every ``check_every`` steps the ranks are
-    checkpointed and the L1 change is compared with ``tol`` (by default small
-    enough that the smallest rank is within 1e-6 relative of the fixed point).
+    Ranks are kept as ``rank(v) = y(v) + c``: ``y`` is the mass that arrived
+    along edges (only nodes with in-edges carry it) and ``c`` the share every
+    node gets from teleports and dangling nodes, a single number.  A step is
+
+        y'(v) = d * (sum_u p(u, v) * y(u) + c * w_in(v)),   c' = (1 - sum(y')) / n
+
+    where ``w_in(v)`` is the summed edge probability into v: one join of the
+    edges with ``y``, one aggregation and one sum per step.  Every
+    ``check_every`` steps ``y`` is checkpointed (cutting lineage) and the L1
+    change of the ranks is compared with ``tol`` (by default small enough that
+    the smallest rank is within 1e-6 relative of the fixed point).
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
@@ -44,26 +49,28 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     tol = tol if tol is not None else 5e-9 / n
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint(eager=True)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    prev, cached = ranks, None
+    w_in = norm.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("w_in")).checkpoint(eager=True)
+    n_in = w_in.count()  # nodes with in-edges; the others only ever hold c
+    y = w_in.select("node", F.lit(0.0).alias("y"))
+    c = 1.0 / n
+    prev_y, prev_c, cached = y, c, None
     for i in range(1, max_iter + 1):
-        flow = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            (F.lit(damping) * F.sum(F.col("p") * F.col("rank"))).alias("y")
-        )
-        y = nodes.join(flow, "node", "left").select("node", F.coalesce(F.col("y"), F.lit(0.0)).alias("y"))
-        y = y.checkpoint(eager=True) if i % check_every == 0 else y.cache()
-        spread = y.agg(F.sum("y")).first()[0] or 0.0
-        nxt = y.select("node", (F.col("y") + F.lit((1.0 - spread) / n)).alias("rank"))
+        along = norm.join(y.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("p") * F.col("y")).alias("v"))
+        spread = w_in.select("node", (F.col("w_in") * F.lit(c)).alias("v"))
+        nxt = along.unionByName(spread).groupBy("node").agg((F.lit(damping) * F.sum("v")).alias("y"))
+        nxt = nxt.checkpoint(eager=True) if i % check_every == 0 else nxt.cache()
+        total = nxt.agg(F.sum("y")).first()[0] or 0.0
         if cached is not None:
             cached.unpersist()
-        cached = y if i % check_every else None
-        ranks = nxt
+        cached = nxt if i % check_every else None
+        y, c = nxt, (1.0 - total) / n
         if i % check_every == 0:
-            delta = nxt.join(prev.withColumnRenamed("rank", "old"), "node").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            prev = nxt
+            moved = y.join(prev_y.withColumnRenamed("y", "old"), "node").agg(F.sum(F.abs(F.col("y") + F.lit(c) - F.col("old") - F.lit(prev_c)))).first()[0]
+            delta = (moved or 0.0) + (n - n_in) * abs(c - prev_c)
+            prev_y, prev_c = y, c
             if delta < tol:
                 break
-    return ranks
+    return nodes.join(y, "node", "left").select("node", (F.coalesce(F.col("y"), F.lit(0.0)) + F.lit(c)).alias("rank"))
 
 
 def artist_graph_rank(spark: SparkSession, base: str) -> DataFrame:
