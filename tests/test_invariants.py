@@ -8,7 +8,7 @@ from encore.plans import pipeline, reports, star, star_jobs
 from encore.plans.staging import stage_events, stage_songs
 from encore.warehouse import Warehouse
 from tests.conftest import data_dir
-from tests.oracle import rows_of_spark
+from tests.compare import rows_of_spark
 from tests.test_star_and_layout import _tiny
 
 

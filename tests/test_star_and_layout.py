@@ -9,7 +9,7 @@ from encore.plans.layout_jobs import songplays_with_calendar
 from encore.plans.staging import stage_events, stage_songs
 from encore.warehouse import Warehouse
 from tests.conftest import data_dir, duck_for
-from tests.oracle import assert_same
+from tests.compare import assert_same
 from tests.refusals import must_refuse
 
 FACT_SQL = """
