@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,18 +42,39 @@ def written_rows(spark: SparkSession, location: str) -> int:
     return spark.read.parquet(location).count()
 
 
-def star_rows(name: str, staged_events: DataFrame, staged_songs: DataFrame, id_base=0) -> DataFrame:
+@dataclass(frozen=True)
+class BuildOptions:
+    """Opt-in corrections to the star builds; the defaults build exactly the declared tables.
+
+    ``plays_only`` keeps only song plays in the fact; ``ignore_trailing_blanks``
+    matches artist and title with trailing spaces removed; ``dedupe`` keeps one
+    users row per user (their latest play) and one time row per timestamp.
+    """
+
+    plays_only: bool = False
+    ignore_trailing_blanks: bool = False
+    dedupe: bool = False
+
+
+DEFAULT_BUILD = BuildOptions()
+
+
+def star_rows(name: str, staged_events: DataFrame, staged_songs: DataFrame, id_base=0,
+              options: BuildOptions = DEFAULT_BUILD) -> DataFrame:
     """The checked rows of one star table, ready to write."""
     if name == "songplays":
-        return star.songplays_guarded(star.songplays_rows(staged_events, staged_songs), id_base)
+        rows = star.songplays_rows(staged_events, staged_songs, options.plays_only, options.ignore_trailing_blanks)
+        return star.songplays_guarded(rows, id_base)
     if name == "users":
-        return star.users_guarded(star.users_rows(staged_events))
+        rows = star.latest_users_rows(staged_events) if options.dedupe else star.users_rows(staged_events)
+        return star.users_guarded(rows)
     if name == "songs":
         return star.songs_guarded(star.songs_rows(staged_songs))
     if name == "artists":
         return star.artists_guarded(star.artists_rows(staged_songs))
     if name == "time":
-        return star.time_guarded(star.time_rows(staged_events))
+        rows = star.distinct_time_rows(staged_events) if options.dedupe else star.time_rows(staged_events)
+        return star.time_guarded(rows)
     raise KeyError(name)
 
 
@@ -69,21 +91,23 @@ def replace_table(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
     return loc, written_rows(wh.spark, loc)
 
 
-def build_one(wh: Warehouse, name: str, staged_events: DataFrame, staged_songs: DataFrame) -> int:
+def build_one(wh: Warehouse, name: str, staged_events: DataFrame, staged_songs: DataFrame,
+              options: BuildOptions = DEFAULT_BUILD) -> int:
     """Append one star table; the fact's ids continue above its current maximum.
 
     Continuing ids this way assumes one writer appends to the fact at a time.
     """
     base = next_id(wh.table("songplays"), "songplay_id") if name == "songplays" and wh.exists("songplays") else 0
-    return append_table(wh, name, star_rows(name, staged_events, staged_songs, base))
+    return append_table(wh, name, star_rows(name, staged_events, staged_songs, base, options))
 
 
-def build_star(wh: Warehouse, staged_events: DataFrame, staged_songs: DataFrame) -> list[tuple[str, int]]:
+def build_star(wh: Warehouse, staged_events: DataFrame, staged_songs: DataFrame,
+               options: BuildOptions = DEFAULT_BUILD) -> list[tuple[str, int]]:
     """Append songplays, users, songs, artists and time in that order, one commit each."""
     done: list[tuple[str, int]] = []
     for name in STAR_ORDER:
         try:
-            done.append((name, build_one(wh, name, staged_events, staged_songs)))
+            done.append((name, build_one(wh, name, staged_events, staged_songs, options)))
         except Exception as exc:
             raise BuildFailed(name, done, exc) from exc
     return done
@@ -134,6 +158,7 @@ def full_refresh(
     raw_songs: DataFrame,
     run_id: str | None = None,
     stop_after: str | None = None,
+    options: BuildOptions = DEFAULT_BUILD,
 ) -> DataFrame:
     """Reset, stage, build; returns table_name and row_count for all seven tables.
 
@@ -176,7 +201,7 @@ def full_refresh(
         else:
             ev = wh.table(LOG_EVENTS_STAGING.name)
             so = wh.table(SONGS_STAGING.name)
-            loc, n = replace_table(wh, step, star_rows(step, ev, so, 0))
+            loc, n = replace_table(wh, step, star_rows(step, ev, so, 0, options))
             log.record(step, [(step, loc, n)])
             counts[step] = n
         if step == stop_after:

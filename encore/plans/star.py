@@ -128,3 +128,12 @@ def distinct_time_rows(staged_events: DataFrame) -> DataFrame:
     """
     times = staged_events.select(F.col("ts").alias("start_time")).where(F.col("start_time").isNotNull()).distinct()
     return times.select("start_time", *calendar_fields("start_time"))
+
+
+def latest_users_rows(staged_events: DataFrame) -> DataFrame:
+    """One row per known user from their latest play (ties broken on level, then names and gender)."""
+    p = plays(staged_events).where(F.col("user_id").isNotNull())
+    key = F.struct("ts", "level", "first_name", "last_name", "gender")
+    return p.groupBy("user_id").agg(F.max(key).alias("_k")).select(
+        "user_id", "_k.first_name", "_k.last_name", "_k.gender", "_k.level"
+    )

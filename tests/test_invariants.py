@@ -86,3 +86,15 @@ def test_refresh_resumes_after_catalog_loss(spark):
     fresh = {r.table_name: r.row_count for r in pipeline.full_refresh(spark, Warehouse.fresh(spark), ev, so).collect()}
     assert resumed == fresh
     assert {t: again.row_count(t) for t in fresh} == fresh
+
+
+def test_opt_in_corrections(spark):
+    ev, so = _tiny(spark)
+    wh = Warehouse.fresh(spark)
+    opts = pipeline.BuildOptions(plays_only=True, dedupe=True)
+    done = dict(pipeline.build_star(wh, ev, so, opts))
+    assert done == {"songplays": 4, "users": 2, "songs": 3, "artists": 3, "time": 3}
+    latest = {r.user_id: r.level for r in wh.table("users").collect()}
+    assert latest == {7: "paid", 8: "free"}
+    default = dict(pipeline.build_star(Warehouse.fresh(spark), ev, so))
+    assert default == {"songplays": 5, "users": 3, "songs": 3, "artists": 3, "time": 4}
