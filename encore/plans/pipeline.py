@@ -22,7 +22,7 @@ from encore.frames import literal_rows
 from encore.operators.identity import next_id
 from encore.plans import star
 from encore.plans.staging import stage_events, stage_songs
-from encore.schema import ALL_TABLES, LOG_EVENTS_STAGING, SONGS_STAGING, SPECS, STAR_TABLES
+from encore.schema import ALL_TABLES, LOG_EVENTS_STAGING, SONGS_STAGING, SPECS, STAR_TABLES, TableSpec, with_scale
 from encore.warehouse import Warehouse
 
 STAR_ORDER = ("songplays", "users", "songs", "artists", "time")
@@ -85,9 +85,9 @@ def append_table(wh: Warehouse, name: str, rows: DataFrame) -> int:
     return wh.row_count(name) - before
 
 
-def replace_table(wh: Warehouse, name: str, rows: DataFrame) -> tuple[str, int]:
+def replace_table(wh: Warehouse, name: str, rows: DataFrame, spec: TableSpec | None = None) -> tuple[str, int]:
     """Write ``rows`` as the table's new version; returns its folder and row count."""
-    loc = wh.replace(SPECS[name], rows)
+    loc = wh.replace(spec or SPECS[name], rows)
     return loc, written_rows(wh.spark, loc)
 
 
@@ -159,13 +159,16 @@ def full_refresh(
     run_id: str | None = None,
     stop_after: str | None = None,
     options: BuildOptions = DEFAULT_BUILD,
+    numeric_scale: int = 0,
 ) -> DataFrame:
     """Reset, stage, build; returns table_name and row_count for all seven tables.
 
     Restarting with the same ``run_id`` resumes: steps the log marks complete
     are skipped (their tables re-attached from the recorded folders), and any
     other step rewrites its table from scratch.  ``stop_after`` ends the run
-    after the named step, leaving it resumable.
+    after the named step, leaving it resumable.  ``numeric_scale`` > 0 keeps
+    that many decimal places of lengths, durations and coordinates in the
+    staging, songs and artists tables instead of whole numbers.
     """
     run_id = run_id or uuid.uuid4().hex
     log = RefreshLog(spark, wh, run_id)
@@ -179,7 +182,7 @@ def full_refresh(
                 if wh.exists(e["table_name"]) and wh.location(e["table_name"]).rstrip("/") == e["location"].rstrip("/"):
                     continue
                 wh.drop(e["table_name"])
-                wh.create(SPECS[e["table_name"]], e["location"])
+                wh.create(with_scale(SPECS[e["table_name"]], numeric_scale), e["location"])
     counts = {e["table_name"]: e["row_count"] for step in REFRESH_STEPS if step != "reset" for e in done.get(step, [])}
 
     for step in REFRESH_STEPS:
@@ -191,17 +194,17 @@ def full_refresh(
             wh.reset(ALL_TABLES)
             log.record("reset", [(t.name, wh.location(t.name), 0) for t in ALL_TABLES])
         elif step == LOG_EVENTS_STAGING.name:
-            loc, n = replace_table(wh, step, stage_events(raw_events))
+            loc, n = replace_table(wh, step, stage_events(raw_events, scale=numeric_scale), with_scale(SPECS[step], numeric_scale))
             log.record(step, [(step, loc, n)])
             counts[step] = n
         elif step == SONGS_STAGING.name:
-            loc, n = replace_table(wh, step, stage_songs(raw_songs))
+            loc, n = replace_table(wh, step, stage_songs(raw_songs, scale=numeric_scale), with_scale(SPECS[step], numeric_scale))
             log.record(step, [(step, loc, n)])
             counts[step] = n
         else:
             ev = wh.table(LOG_EVENTS_STAGING.name)
             so = wh.table(SONGS_STAGING.name)
-            loc, n = replace_table(wh, step, star_rows(step, ev, so, 0, options))
+            loc, n = replace_table(wh, step, star_rows(step, ev, so, 0, options), with_scale(SPECS[step], numeric_scale))
             log.record(step, [(step, loc, n)])
             counts[step] = n
         if step == stop_after:

@@ -198,3 +198,12 @@ def with_decimal(spec: TableSpec, column: str, dtype: T.DataType) -> TableSpec:
     """A copy of ``spec`` with one column retyped (for fractional variants)."""
     cols = tuple(Col(c.name, dtype, c.max_bytes, c.not_null) if c.name == column else c for c in spec.columns)
     return TableSpec(spec.name, cols, spec.primary_key, spec.identity, spec.layout)
+
+
+def with_scale(spec: TableSpec, scale: int) -> TableSpec:
+    """A copy of ``spec`` whose bare ``numeric`` columns keep ``scale`` decimal places (0: unchanged)."""
+    if scale <= 0:
+        return spec
+    dec = T.DecimalType(18, scale)
+    cols = tuple(Col(c.name, dec, c.max_bytes, c.not_null) if c.dtype == WHOLE else c for c in spec.columns)
+    return TableSpec(spec.name, cols, spec.primary_key, spec.identity, spec.layout)

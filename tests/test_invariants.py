@@ -98,3 +98,19 @@ def test_opt_in_corrections(spark):
     assert latest == {7: "paid", 8: "free"}
     default = dict(pipeline.build_star(Warehouse.fresh(spark), ev, so))
     assert default == {"songplays": 5, "users": 3, "songs": 3, "artists": 3, "time": 4}
+
+
+def test_numeric_scale_keeps_fractions(spark):
+    from encore.sources import tables as src
+    from tests.compare import assert_same
+    from tests.conftest import duck_for
+
+    base = data_dir("sf0.001")
+    wh = Warehouse.fresh(spark)
+    pipeline.full_refresh(spark, wh, src.log_events(spark, base).drop("log_file"), src.song_records(spark, base).drop("song_file"),
+                          numeric_scale=5)
+    assert str(wh.table("songs").schema["duration"].dataType) == "DecimalType(18,5)"
+    sql = """SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+             CAST(round(CAST(duration AS DECIMAL(38,9)), 5) AS DECIMAL(18,5)) AS duration FROM song_records"""
+    assert_same(wh.table("songs"), duck_for(base), sql)
+    assert wh.table("log_events_staging").where("length != cast(length as bigint)").count() > 0
