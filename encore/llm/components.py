@@ -1,43 +1,51 @@
 """Connected components of a graph given as links, by repeated contraction.
 
-Each round points every node at its smallest neighbour, follows those pointers twice, and replaces
-the ends of the links by what they point at.  Links inside a component vanish, so the work left
-shrinks by a large factor per round, and a hub costs no more than its links.
+Nodes get a fixed random order.  Each round points every node at its neighbour of first rank, follows
+those pointers twice, and replaces the ends of the links by what they point at.  Links inside a
+component vanish.  The random order makes even long chains shrink by a large factor per round, and a
+hub costs no more than its links.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.lineage import settle
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """From links (a, b) between comparable ids: (id, component), the component being its smallest id.
+    """From links between comparable ids: (id, component), the component being its smallest id.
 
     Direction, repeats, links of a node to itself and NULL ends don't matter; ids without a link to
     another id are not returned.
     """
-    left = settle(_between(links))
-    labels = None
+    a, b = links.columns[:2]
+    left = settle(_between(links.where(F.col(a).isNotNull() & F.col(b).isNotNull()).select(_node(a).alias("a"), _node(b).alias("b"))))
+    labels = left.select(F.col("a").alias("node"), F.col("b").alias("top")).limit(0)
+    first_round = True
     while not left.isEmpty():
         both = left.union(left.select("b", "a"))
-        up = both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("to"))
-        further = up.select(F.col("id").alias("to"), F.col("to").alias("top"))
-        up = settle(up.join(further, "to").select("id", F.col("top").alias("to")))
-        if labels is None:
-            labels = up.withColumnRenamed("to", "component")
+        up = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to")).select("node", F.least("node", "to").alias("to"))
+        further = up.select(F.col("node").alias("to"), F.col("to").alias("top"))
+        up = settle(up.join(further, "to").select("node", "top"))
+        if first_round:
+            labels, first_round = up, False
         else:
-            step = up.select(F.col("id").alias("component"), "to")
-            labels = labels.join(step, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
-        a = up.select(F.col("id").alias("a"), F.col("to").alias("a_to"))
-        b = up.select(F.col("id").alias("b"), F.col("to").alias("b_to"))
-        left = settle(_between(left.join(a, "a").join(b, "b").select(F.col("a_to").alias("a"), F.col("b_to").alias("b"))))
-    return left.select(F.col("a").alias("id"), F.col("b").alias("component")) if labels is None else labels
+            step = up.select(F.col("node").alias("top"), F.col("top").alias("next"))
+            labels = labels.join(step, "top", "left").select("node", F.coalesce("next", "top").alias("top"))
+        ends = [up.select(F.col("node").alias(side), F.col("top").alias(f"{side}_top")) for side in "ab"]
+        moved = left.join(ends[0], "a").join(ends[1], "b")
+        left = settle(_between(moved.select(F.col("a_top").alias("a"), F.col("b_top").alias("b"))))
+    labels = settle(labels.select(F.col("node.id").alias("id"), "top"))
+    smallest = labels.groupBy("top").agg(F.min("id").alias("component"))
+    return labels.join(smallest, "top").select("id", "component")
+
+
+def _node(id: str) -> Column:
+    return F.struct(F.xxhash64(id).alias("rank"), F.col(id).alias("id"))
 
 
 def _between(links: DataFrame) -> DataFrame:
-    a, b = links.columns[:2]
-    ends = links.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"), (F.col(a) != F.col(b)).alias("apart"))
-    return ends.where("apart").select("a", "b").distinct()
+    """Distinct links between two nodes, the one of first rank in front."""
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -103,8 +103,8 @@ class Scanner:
     def best(self, text: str) -> tuple[str, float] | None:
         """The likeliest template of a piece, the first of equals."""
         pairs = word_pairs(text)
-        least = len(pairs) * self.threshold / (2 - self.threshold)
-        most = len(pairs) * (2 - self.threshold) / self.threshold
+        least = len(pairs) * self.threshold / (2 - self.threshold) - 1e-9
+        most = len(pairs) * (2 - self.threshold) / self.threshold + 1e-9
         near = [(dice(pairs, own), name) for name, own in self.templates if least <= len(own) <= most]
         score, name = max(near, key=lambda x: x[0], default=(0.0, ""))
         return (name, score) if score >= self.threshold and pairs else None

@@ -13,6 +13,7 @@ missed.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -78,7 +79,10 @@ def chunks(text: str | None) -> tuple[bytes, np.ndarray, list[int]]:
 
 
 def repeated_passages(text: str | None, firsts: dict[int, object], min_words: int) -> list[tuple[int, int, int, object]]:
-    """(start, end, words, first document) of each run of repeated chunks, in code points."""
+    """(start, end, words, first document) of each run of repeated chunks, in code points.
+
+    The first document is the one that holds most of the run's chunks first.
+    """
     data, ends, digests = chunks(text)
     starts = [0, *ends.tolist()]
     found, i = [], 0
@@ -93,7 +97,8 @@ def repeated_passages(text: str | None, firsts: dict[int, object], min_words: in
             if max(words, len(run) // BYTES_PER_WORD if words < len(run) // LONG_WORD else 0) >= min_words:
                 start = len(data[: starts[i]].decode("utf-8", "surrogatepass"))
                 size = len(run.decode("utf-8", "surrogatepass"))
-                found.append((start, start + size, words, firsts[known[0]]))
+                holders = Counter(firsts[d] for d in known)
+                found.append((start, start + size, words, min(holders, key=lambda h: (-holders[h], h))))
         i = max(j, i + 1)
     return found
 
