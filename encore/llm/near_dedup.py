@@ -8,7 +8,9 @@ parities (an odd sketch): the bits in which two bitmaps differ tell how similar
 rules most other candidates out.  The rest is confirmed on the full sets.
 
 Sets that share a bucket but ended up in different components might still be linked to each other
-rather than to the pivot.  They are compared in a second pass, in blocks, so that no link is lost.
+rather than to the pivot.  Each is compared with the set of another component whose sketch is nearest,
+as long as that joins components.  In the end all pairs of different components that are left in a
+bucket are compared, in blocks, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -107,11 +109,16 @@ def odd_sketch(values: np.ndarray) -> np.ndarray:
 
 
 def most_differing_bits(percent: int) -> int:
-    """Sketches of sets with the given similarity differ in more bits than this with a probability near 0."""
+    """Sketches of sets with the given similarity differ in more bits than this once in millions of pairs.
+
+    Five standard deviations above the mean, for the number of unequal MinHash values and for the
+    values that cancel each other in the bitmap.
+    """
     k, s = len(FACTORS), percent / 100
-    unequal = k * (1 - s) + 4.5 * math.sqrt(k * s * (1 - s))
-    bits = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** (2 * unequal))
-    return math.ceil(bits + 4 * math.sqrt(bits / 2))
+    unequal = k * (1 - s)
+    left = (1 - 2 / SKETCH_BITS) ** (2 * unequal)
+    spread = math.sqrt((2 * left) ** 2 * k * s * (1 - s) + 8 * unequal**2 / SKETCH_BITS)
+    return math.ceil(SKETCH_BITS / 2 * (1 - left) + 5 * spread)
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -159,12 +166,19 @@ def find_near_duplicates(
     with_pivots = in_buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = settle(_confirmed(_similar(with_pivots, sets, percent), texts, words, percent))
     components = settle(connected_components(links))
-
-    strays = _across_components(in_buckets, components, sets, percent)
-    more = _confirmed(strays, texts, words, percent)
-    parts = components.select(F.col("id"), F.col("component"))
-    joined = connected_components(links.union(more)) if not (more := settle(more)).isEmpty() else parts
-    of_class = classes.select("digest", "id").join(joined, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
+    every_pair = False
+    while True:
+        pairs = _across_components(in_buckets, components, classes, percent, every_pair)
+        more = settle(_confirmed(pairs, texts, words, percent))
+        if not more.isEmpty():
+            links = links.union(more)
+            components = settle(connected_components(links))
+        elif not every_pair:
+            every_pair = True
+            continue
+        if every_pair:
+            break
+    of_class = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     found = prints.where("n_shingles > 0").join(of_class, "digest").select("id", "n_shingles", "component_id")
     alone = prints.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
     return found.union(alone).select(
@@ -204,10 +218,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     return read.groupBy("a", "group").applyInPandas(check, f"a {id_type}, b {id_type}")
 
 
-def _across_components(in_buckets: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _across_components(
+    in_buckets: DataFrame, components: DataFrame, classes: DataFrame, percent: int, every_pair: bool
+) -> DataFrame:
     """Pairs in one bucket but different components that may be linked, without those compared with a pivot.
 
-    Only sets outside the pivot's component are compared with the rest of their bucket.
+    Only sets outside the pivot's component are compared with the rest of their bucket: with the
+    nearest one of each block, or with all.
     """
     part = lambda id: components.select(F.col("id").alias(id), F.col("component").alias(f"{id}_part"))
     rows = (
@@ -217,7 +234,7 @@ def _across_components(in_buckets: DataFrame, components: DataFrame, sets: DataF
         .select("band", "hash", "id", F.coalesce("id_part", "id").alias("part"), F.coalesce("pivot_part", "pivot").alias("pivot_part"), "pivot")
         .withColumn("stray", F.expr("part != pivot_part"))
         .where("id != pivot")
-        .join(sets, "id")
+        .join(classes.select("id", "n_shingles", "sketch", "bands"), "id")
     )
     limit = most_differing_bits(percent)
     id_type = components.schema["id"].dataType.simpleString()
@@ -227,11 +244,17 @@ def _across_components(in_buckets: DataFrame, components: DataFrame, sets: DataF
         found = []
         if len(a) and len(b):
             sketches, sizes, parts = np.stack(b["sketch"].to_numpy()), b["n_shingles"].to_numpy(), b["part"].to_numpy()
-            for id_, sketch, size, own in zip(a["id"], a["sketch"], a["n_shingles"], a["part"]):
-                near = (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (parts != own)
-                at = np.flatnonzero(near)
-                at = at[np.bitwise_count(sketches[at] ^ sketch).sum(1) <= limit]
-                found += [(id_, x) for x in b["id"].to_numpy()[at]]
+            ids, signs, band = b["id"].to_numpy(), np.stack(b["bands"].to_numpy()), block["band"].iloc[0]
+            for id_, sketch, sign, size, own in zip(a["id"], a["sketch"], a["bands"], a["n_shingles"], a["part"]):
+                at = np.flatnonzero((100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (parts != own))
+                differing = np.bitwise_count(sketches[at] ^ sketch).sum(1)
+                if every_pair:  # a pair that shares several buckets counts in the first one
+                    at = at[differing <= limit]
+                    at = at[(signs[at] == sign).argmax(1) == band]
+                elif len(at):
+                    nearest = differing.argmin()
+                    at = at[[nearest]] if differing[nearest] <= limit else at[:0]
+                found += [(id_, x) for x in ids[at]]
         return pd.DataFrame(found, columns=["a", "b"])
 
     dealt = dealt_to_blocks(rows, ["band", "hash"], "id", "stray")
