@@ -121,6 +121,11 @@ def most_differing_bits(percent: int) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - left) + 5 * spread)
 
 
+def differing_bits(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+    """For each row; signed numbers would be counted by their absolute value."""
+    return np.bitwise_count((sketches ^ sketch).view(np.uint64)).sum(1)
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
@@ -247,7 +252,7 @@ def _across_components(
             ids, signs, band = b["id"].to_numpy(), np.stack(b["bands"].to_numpy()), block["band"].iloc[0]
             for id_, sketch, sign, size, own in zip(a["id"], a["sketch"], a["bands"], a["n_shingles"], a["part"]):
                 at = np.flatnonzero((100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (parts != own))
-                differing = np.bitwise_count(sketches[at] ^ sketch).sum(1)
+                differing = differing_bits(sketches[at], sketch)
                 if every_pair:  # a pair that shares several buckets counts in the first one
                     at = at[differing <= limit]
                     at = at[(signs[at] == sign).argmax(1) == band]

@@ -90,6 +90,18 @@ def test_sets_linked_only_past_the_pivot_are_joined(spark):
     assert {r.component_id for r in near_dedup.find_near_duplicates(frame, words=2).collect()} == {0}
 
 
+def test_sketches_of_linked_sets_stay_within_the_bound():
+    pick, most = np.random.default_rng(1), near_dedup.most_differing_bits(80)
+    sketch = lambda items: near_dedup.odd_sketch(near_dedup.signature(items))
+    for common, own in ((480, 60), (8, 1), (4, 0)):
+        for _ in range(1000):
+            items = pick.integers(0, 2**64, common + 2 * own, dtype=np.uint64)
+            a, b = sketch(items[: common + own]), sketch(items[own:])
+            assert near_dedup.differing_bits(a[None], b)[0] <= most
+    far = pick.integers(0, 2**64, (2, 600), dtype=np.uint64)
+    assert near_dedup.differing_bits(sketch(far[0])[None], sketch(far[1]))[0] > most
+
+
 def test_repeated_rows_and_empty_tables_of_near_duplicates(spark):
     text = " ".join(WORDS[:30])
     frame = spark.createDataFrame([(5, text), (5, text), (9, text), (None, "other text without an id")], "doc_id long, text string")
