@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.columns import free_name, quoted, with_results
+from encore.llm.columns import quoted, with_results
 
 STATISTICS = (
     "log_words", "word_length", "distinct_words", "top_word", "next_repeats", "pair_repeats", "symbols", "capitals",
@@ -134,8 +134,9 @@ def score_quality(
     known = labels.select(F.col(quoted(id)).alias("id"), F.col("quality").alias("label")).where("label IN (0, 1)")
     own = documents.select(F.col(quoted(id)).alias(id), F.col(quoted(text)).alias("text"))
     chosen = own if learn is None else own.where(learn)
-    labelled = chosen.withColumnRenamed(id, "id").join(known, "id")
-    sums = class_sums(with_results(labelled, "text", "statistics array<double>", lambda: lambda value: (statistics(value),)))
+    measured = with_results(chosen, text, "statistics array<double>", lambda: lambda value: (statistics(value),))
+    # Only the statistics are shuffled to their labels, not the texts.
+    sums = class_sums(measured.select(F.col(quoted(id)).alias("id"), "statistics").join(known, "id"))
     model = fit(*sums, shrinkage, temperature) if (sums[0] > 1).all() else None
 
     def prepare():
