@@ -18,10 +18,10 @@ def _c(col: Column | str) -> Column:
 def truncate_whole(x: Column | str) -> Column:
     """Truncate toward zero to ``decimal(18,0)`` (218.93 gives 218, -3.7 gives -3).
 
-    A direct cast to ``decimal(18,0)`` would round half up, so the value goes
-    through a wide decimal and an integral cast, which truncates.
+    A cast to a decimal would round, so the number goes straight through an
+    integral cast, which truncates.
     """
-    return _c(x).cast(WIDE).cast("long").cast(WHOLE)
+    return _c(x).cast("long").cast(WHOLE)
 
 
 def round_scale(x: Column | str, scale: int = 5) -> Column:
@@ -39,6 +39,12 @@ def text_as_decimal(text: Column | str) -> Column:
     return blank_to_null(text).try_cast(WIDE)
 
 
+def text_truncated(text: Column | str) -> Column:
+    """Text of a number as ``decimal(18,0)``, cut at the decimal point; NULL when empty or not a number."""
+    nines = F.regexp_replace(blank_to_null(text), r"(\.[0-9]{9})[0-9]+", "$1")  # digits that a cast would round
+    return nines.try_cast(WIDE).try_cast("long").cast(WHOLE)
+
+
 def is_whole_in_range(d: Column, lo: int, hi: int) -> Column:
     return (d == F.floor(d)) & (d >= F.lit(lo)) & (d <= F.lit(hi))
 
@@ -56,7 +62,8 @@ def whole_text_value(text: Column | str, dtype: str = "int") -> Column:
     raw = blank_to_null(text)
     d = raw.try_cast(WIDE)
     lo, hi = INT_RANGE if dtype == "int" else LONG_RANGE
-    slow = F.when(d.isNotNull() & is_whole_in_range(d, lo, hi), d.cast(dtype))
+    fraction = raw.rlike(r"^[^eE]*\.[0-9]*[1-9][0-9]*$")  # also one too small for the decimal
+    slow = F.when(d.isNotNull() & ~fraction & is_whole_in_range(d, lo, hi), d.cast(dtype))
     return F.coalesce(raw.try_cast(dtype), slow)
 
 

@@ -92,7 +92,11 @@ def length_violations(df: DataFrame, table: str, limits: dict[str, int]) -> Data
 
 def key_text(col: Column, dtype: T.DataType) -> Column:
     """A key value as text: integers in decimal, timestamps as ``yyyy-MM-dd HH:mm:ss.SSS``."""
-    if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
+    if isinstance(dtype, T.TimestampNTZType):
+        # Formatting would pass through the session's time zone; the plain text form doesn't.
+        text = col.cast("string")
+        return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.regexp_extract(text, r"\.([0-9]{1,3})", 1), 3, "0"))
+    if isinstance(dtype, T.TimestampType):
         return F.date_format(col, "yyyy-MM-dd HH:mm:ss.SSS")
     return col.cast("string")
 

@@ -33,10 +33,11 @@ def compact_ids(df: DataFrame, name: str, base: int = 0) -> tuple[DataFrame, int
 
     One pass counts the rows of each partition (a list as long as the partition
     count, so bounded); the second adds each partition's offset to the row's
-    position within its partition.  Returns the rows and n.  The input must be
-    deterministic, as any re-read file source is.
+    position within its partition.  Returns the rows and n.  The rows are
+    checkpointed first, so both passes see the same partitions.
     """
-    tagged = df.withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    tagged = df.withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     counts = dict(tagged.groupBy(F.shiftright("_mid", 33).alias("p")).count().collect())
     offsets, total = [], 0
     for p in range(max(counts) + 1 if counts else 0):

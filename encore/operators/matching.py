@@ -49,7 +49,7 @@ def left_join_two_keys(
 
 def rtrim_blanks(c: Column) -> Column:
     """Remove trailing U+0020 spaces only (other white space still counts)."""
-    return F.regexp_replace(c, " +$", "")
+    return F.rtrim(c)
 
 
 def exact_match_flag(events: DataFrame, songs: DataFrame, event_keys=("artist", "song"), song_keys=("artist_name", "title")) -> DataFrame:

@@ -41,7 +41,7 @@ def plays_by_hour_weekday(spark: SparkSession, base: str) -> DataFrame:
 def top_songs(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` most played (artist, song) pairs of each month, ranked from 1."""
     p = with_time(distinct_rows(plays(_events(spark, base)))).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-    counts = p.groupBy(F.date_format("t", "yyyy-MM").alias("month"), "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    counts = p.groupBy(F.substring(F.col("t").cast("string"), 1, 7).alias("month"), "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
     w = Window.partitionBy("month").orderBy(F.desc("plays"), "artist", "song")
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "month", F.col("rank").cast("int"), "artist", "song", "plays"
