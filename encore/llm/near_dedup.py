@@ -3,19 +3,18 @@
 Documents are sets of hashed word shingles.  Equal sets form one class from the start, so copies cost
 nothing further.  Bands of MinHash values put similar sets into the same buckets.  In every bucket all
 sets are compared with one pivot, the one of first rank in a fixed random order, so large buckets give
-as many candidates as they have sets.  The MinHash values of a set are also folded into a bitmap of
-parities (an odd sketch): the bits in which two bitmaps differ tell how similar the sets are, which
-rules most other candidates out.  The rest is confirmed on the full sets.
+as many candidates as they have sets.  A larger MinHash sample of each set, the least hash of every bin,
+is folded into a bitmap of parities (an odd sketch): the bits in which two bitmaps differ tell how
+similar the sets are, which rules most other candidates out.  The rest is confirmed on the full sets.
 
 Sets that share a bucket but ended up in different components might still be linked to each other
-rather than to the pivot.  Each is compared with the set of another component whose sketch is nearest,
-as long as that joins components.  In the end all pairs of different components that are left in a
-bucket are compared, in blocks, so that no link is lost.
+rather than to the pivot.  Among the sets of other components that its sketch allows, each is compared
+with the nearest and with the first in the random order, which joins most of them.  In the end all pairs
+of different components that are left in a bucket are compared, in blocks, so that no link is lost.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,8 @@ from encore.llm.lineage import settle
 
 #: Two sets of similarity 0.8 share none of 28 bands of 5 values with a probability of 0.00002.
 BANDS, ROWS = 28, 5
-SKETCH_BITS = 1024
+#: The first bits of a hash choose its bin; each bin gives one MinHash sample to the sketch.
+BIN_BITS, SKETCH_BITS = 10, 1024
 TEXTS_PER_CHECK = 256
 
 
@@ -49,7 +49,6 @@ def _numbers(n: int, seed: int) -> np.ndarray:
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BYTES = _numbers(256, 1)
 FACTORS = _numbers(BANDS * ROWS, 2) | np.uint64(1)
-PLACES = _numbers(BANDS * ROWS, 3)
 BASE = 0x5851F42D4C957F2D
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -102,23 +101,29 @@ def bands(values: np.ndarray) -> np.ndarray:
     return folded.view(np.int64)
 
 
-def odd_sketch(values: np.ndarray) -> np.ndarray:
-    """Bit i tells whether an odd number of MinHash values falls on i; as 64-bit numbers."""
-    at = _mixed(values ^ PLACES) % np.uint64(SKETCH_BITS)
-    return np.packbits(np.bincount(at.astype(np.int64), minlength=SKETCH_BITS) & 1).astype(np.uint8).view(np.int64)
+def odd_sketch(items: np.ndarray) -> np.ndarray:
+    """Bit i tells whether an odd number of samples of the sorted set falls on i; as 64-bit numbers."""
+    bins = items >> np.uint64(64 - BIN_BITS)
+    samples = items[np.append(True, bins[1:] != bins[:-1])]
+    at = (samples % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=SKETCH_BITS) & 1).astype(np.uint8).view(np.int64)
 
 
-def most_differing_bits(percent: int) -> int:
-    """Sketches of sets with the given similarity differ in more bits than this once in millions of pairs.
+def most_differing_bits(a, b, percent: int, ops=np):
+    """Sketches of linked sets of a and b items differ in more bits than this once in millions of pairs.
 
-    Five standard deviations above the mean, for the number of unequal MinHash values and for the
-    values that cancel each other in the bitmap.
+    The expected number for sets just similar enough, and five standard deviations: for the samples
+    that are unequal, and for those that cancel each other in the bitmap.  ``ops`` is the module
+    whose ``exp`` and ``sqrt`` fit the sizes: NumPy's, or Spark's for columns.
     """
-    k, s = len(FACTORS), percent / 100
-    unequal = k * (1 - s)
-    left = (1 - 2 / SKETCH_BITS) ** (2 * unequal)
-    spread = math.sqrt((2 * left) ** 2 * k * s * (1 - s) + 8 * unequal**2 / SKETCH_BITS)
-    return math.ceil(SKETCH_BITS / 2 * (1 - left) + 5 * spread)
+    s, bins = percent / 100, 1 << BIN_BITS
+    filled = lambda n: bins * (1 - ops.exp(-n / bins))
+    union = (a + b) / (1 + s)
+    unequal = filled(a) + filled(b) - 2 * s * filled(union)
+    sampling = 4 * s * (1 - s) * filled(union) * (1 - filled(union) / union)
+    left = ops.exp(-2 * unequal / SKETCH_BITS)
+    cancelling = SKETCH_BITS / 4 * (1 - left * left * (1 + 4 * unequal / SKETCH_BITS))
+    return SKETCH_BITS / 2 * (1 - left) + 5 * ops.sqrt(left * left * sampling + cancelling) + 4
 
 
 def differing_bits(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
@@ -149,8 +154,8 @@ def find_near_duplicates(
             for id_, value in zip(batch["id"], batch["text"]):
                 items = shingles(value, words)
                 if len(items):
-                    values = signature(items)
-                    rows.append((id_, len(items), xxhash.xxh3_128_digest(items.tobytes()), bands(values), odd_sketch(values)))
+                    digest = xxhash.xxh3_128_digest(items.tobytes())
+                    rows.append((id_, len(items), digest, bands(signature(items)), odd_sketch(items)))
                 else:
                     rows.append((id_, 0, None, None, None))
             yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "bands", "sketch"])
@@ -171,18 +176,10 @@ def find_near_duplicates(
     with_pivots = in_buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     links = settle(_confirmed(_similar(with_pivots, sets, percent), texts, words, percent))
     components = settle(connected_components(links))
-    every_pair = False
-    while True:
+    for every_pair in (False, True):
         pairs = _across_components(in_buckets, components, classes, percent, every_pair)
-        more = settle(_confirmed(pairs, texts, words, percent))
-        if not more.isEmpty():
-            links = links.union(more)
-            components = settle(connected_components(links))
-        elif not every_pair:
-            every_pair = True
-            continue
-        if every_pair:
-            break
+        links = links.union(settle(_confirmed(pairs, texts, words, percent)))
+        components = settle(connected_components(links))
     of_class = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     found = prints.where("n_shingles > 0").join(of_class, "digest").select("id", "n_shingles", "component_id")
     alone = prints.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
@@ -200,7 +197,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
     )
     sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return pairs.where(sized & (differing <= most_differing_bits(percent))).select("a", "b")
+    return pairs.where(sized & (differing <= most_differing_bits(F.col("n_a"), F.col("n_b"), percent, F))).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -229,7 +226,7 @@ def _across_components(
     """Pairs in one bucket but different components that may be linked, without those compared with a pivot.
 
     Only sets outside the pivot's component are compared with the rest of their bucket: with the
-    nearest one of each block, or with all.
+    nearest and the first one of each block, or with all.
     """
     part = lambda id: components.select(F.col("id").alias(id), F.col("component").alias(f"{id}_part"))
     rows = (
@@ -239,9 +236,8 @@ def _across_components(
         .select("band", "hash", "id", F.coalesce("id_part", "id").alias("part"), F.coalesce("pivot_part", "pivot").alias("pivot_part"), "pivot")
         .withColumn("stray", F.expr("part != pivot_part"))
         .where("id != pivot")
-        .join(classes.select("id", "n_shingles", "sketch", "bands"), "id")
+        .join(classes.select("id", "n_shingles", "sketch", "bands", F.xxhash64("id").alias("rank")), "id")
     )
-    limit = most_differing_bits(percent)
     id_type = components.schema["id"].dataType.simpleString()
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
@@ -249,16 +245,16 @@ def _across_components(
         found = []
         if len(a) and len(b):
             sketches, sizes, parts = np.stack(b["sketch"].to_numpy()), b["n_shingles"].to_numpy(), b["part"].to_numpy()
-            ids, signs, band = b["id"].to_numpy(), np.stack(b["bands"].to_numpy()), block["band"].iloc[0]
+            ids, ranks, signs, band = b["id"].to_numpy(), b["rank"].to_numpy(), np.stack(b["bands"].to_numpy()), block["band"].iloc[0]
             for id_, sketch, sign, size, own in zip(a["id"], a["sketch"], a["bands"], a["n_shingles"], a["part"]):
                 at = np.flatnonzero((100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (parts != own))
                 differing = differing_bits(sketches[at], sketch)
+                near = differing <= most_differing_bits(size, sizes[at], percent)
+                at, differing = at[near], differing[near]
                 if every_pair:  # a pair that shares several buckets counts in the first one
-                    at = at[differing <= limit]
                     at = at[(signs[at] == sign).argmax(1) == band]
                 elif len(at):
-                    nearest = differing.argmin()
-                    at = at[[nearest]] if differing[nearest] <= limit else at[:0]
+                    at = at[np.unique([differing.argmin(), ranks[at].argmin()])]
                 found += [(id_, x) for x in ids[at]]
         return pd.DataFrame(found, columns=["a", "b"])
 

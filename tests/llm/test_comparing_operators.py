@@ -91,15 +91,17 @@ def test_sets_linked_only_past_the_pivot_are_joined(spark):
 
 
 def test_sketches_of_linked_sets_stay_within_the_bound():
-    pick, most = np.random.default_rng(1), near_dedup.most_differing_bits(80)
-    sketch = lambda items: near_dedup.odd_sketch(near_dedup.signature(items))
-    for common, own in ((480, 60), (8, 1), (4, 0)):
-        for _ in range(1000):
-            items = pick.integers(0, 2**64, common + 2 * own, dtype=np.uint64)
-            a, b = sketch(items[: common + own]), sketch(items[own:])
-            assert near_dedup.differing_bits(a[None], b)[0] <= most
-    far = pick.integers(0, 2**64, (2, 600), dtype=np.uint64)
-    assert near_dedup.differing_bits(sketch(far[0])[None], sketch(far[1]))[0] > most
+    pick = np.random.default_rng(1)
+
+    def excess(common, own):
+        """By how many bits the sketches of two sets with common and own items pass the bound."""
+        items = pick.integers(0, 2**64, common + 2 * own, dtype=np.uint64)
+        a, b = (near_dedup.odd_sketch(np.sort(x)) for x in (items[: common + own], items[own:]))
+        return near_dedup.differing_bits(a[None], b)[0] - near_dedup.most_differing_bits(common + own, common + own, 80)
+
+    for common, own in ((4, 0), (8, 1), (80, 10), (480, 60), (8000, 1000)):
+        assert max(excess(common, own) for _ in range(1000)) <= 0
+    assert all(excess(common, common // 3) > 0 for common in (120, 1200) for _ in range(100))
 
 
 def test_repeated_rows_and_empty_tables_of_near_duplicates(spark):
