@@ -1,7 +1,11 @@
-"""Bring chosen rows of a group together with all its rows, in blocks of bounded size."""
+"""Bring chosen rows of a group together with all its rows, in blocks of bounded size, and walk through many small groups."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +30,26 @@ def dealt_to_blocks(rows: DataFrame, group: list[str], id: str, chosen: str, blo
         F.transform(every("blocks_a"), lambda i: F.struct(i.alias("block_a"), own_b.alias("block_b"), F.lit("b").alias("side"))),
     )
     return rows.join(counts.where("blocks_a > 0"), group).select(*rows.columns, F.inline(places))
+
+
+def in_groups(rows: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """``rows`` with those of equal keys next to each other, in the given order, for ``whole_groups``."""
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[tuple[pd.DataFrame, list[tuple[int, int]]]]:
+    """Frames of whole groups and where each group starts and ends, from batches of sorted rows.
+
+    Many small groups come in one frame, which costs far less than a frame for each.
+    """
+    rest = None
+    for batch in batches:
+        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if len(rows):
+            values = [rows[k].to_numpy() for k in keys]
+            starts = np.append(0, 1 + np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0))).tolist()
+            if len(starts) > 1:
+                yield rows.iloc[: starts[-1]], list(zip(starts, starts[1:]))
+            rest = rows.iloc[starts[-1] :]
+    if rest is not None:
+        yield rest.reset_index(drop=True), [(0, len(rest))]

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.blocks import dealt_to_blocks
+from encore.llm.blocks import dealt_to_blocks, in_groups, whole_groups
 from encore.llm.columns import quoted
 from encore.llm.components import connected_components
 from encore.llm.lineage import settle
@@ -46,9 +46,8 @@ def _numbers(n: int, seed: int) -> np.ndarray:
     return _mixed(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
 
 
-SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 BYTES = _numbers(256, 1)
-FACTORS = _numbers(BANDS * ROWS, 2) | np.uint64(1)
+FACTORS = (_numbers(BANDS * ROWS, 2) | np.uint64(1)).astype(np.uint32)
 BASE = 0x5851F42D4C957F2D
 _powers = [np.ones(1, dtype=np.uint64), np.ones(1, dtype=np.uint64)]
 
@@ -70,7 +69,8 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     Words are separated by white space and compared without regard to the case of A to Z.
     """
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
-    inside = np.concatenate([[False], ~SPACE[data], [False]])
+    space = (data == 32) | (data - np.uint8(9) < 5)  # blank, and tab to carriage return
+    inside = np.concatenate([[False], ~space, [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     if not len(starts):
@@ -82,22 +82,24 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     runs = hashes[: len(hashes) - size + 1]
     for i in range(1, size):
         runs = _mixed(runs * np.uint64(3) + hashes[i : len(hashes) - size + 1 + i])
-    return np.unique(runs)
+    runs.sort()
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def signature(items: np.ndarray) -> np.ndarray:
-    """The least value of the set under each of the random multiplications."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max, dtype=np.uint64)
-    for i in range(0, len(items), 1024):
-        np.minimum(least, (FACTORS[:, None] * items[i : i + 1024]).min(1), out=least)
+    """The least value of the set, as 32-bit hashes, under each of the random multiplications."""
+    least, short = np.full(len(FACTORS), np.iinfo(np.uint32).max, dtype=np.uint32), items.astype(np.uint32)
+    for i in range(0, len(short), 1024):
+        np.minimum(least, (FACTORS[:, None] * short[i : i + 1024]).min(1), out=least)
     return least
 
 
-def bands(values: np.ndarray) -> np.ndarray:
-    rows = values.reshape(BANDS, ROWS)
-    folded = rows[:, 0]
+def bands(signatures: list[np.ndarray]) -> np.ndarray:
+    """A row for each signature, with one number for each of its bands."""
+    values = np.array(signatures, dtype=np.uint64).reshape(-1, BANDS, ROWS)
+    folded = values[:, :, 0]
     for i in range(1, ROWS):
-        folded = _mixed(folded * np.uint64(3) + rows[:, i])
+        folded = _mixed(folded * np.uint64(3) + values[:, :, i])
     return folded.view(np.int64)
 
 
@@ -150,15 +152,16 @@ def find_near_duplicates(
 
     def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for id_, value in zip(batch["id"], batch["text"]):
+            sizes, digests, signatures, sketches = [], [], [], []
+            for value in batch["text"]:
                 items = shingles(value, words)
-                if len(items):
-                    digest = xxhash.xxh3_128_digest(items.tobytes())
-                    rows.append((id_, len(items), digest, bands(signature(items)), odd_sketch(items)))
-                else:
-                    rows.append((id_, 0, None, None, None))
-            yield pd.DataFrame(rows, columns=["id", "n_shingles", "digest", "bands", "sketch"])
+                sizes.append(len(items))
+                digests.append(xxhash.xxh3_128_digest(items.tobytes()))
+                signatures.append(signature(items))
+                sketches.append(odd_sketch(items) if len(items) else None)
+            yield pd.DataFrame(
+                {"id": batch["id"], "n_shingles": sizes, "digest": digests, "bands": list(bands(signatures)), "sketch": sketches}
+            )
 
     prints = settle(
         texts.mapInPandas(fingerprint, f"id {id_type}, n_shingles long, digest binary, bands array<long>, sketch array<long>")
@@ -208,16 +211,18 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     wanted = dealt.union(dealt.select("a", "group", F.col("a").alias("b")).distinct())
     id_type = pairs.schema["a"].dataType.simpleString()
     # Rows that share an id count as one document: each of their texts is compared.
-    read = wanted.join(texts.withColumnRenamed("id", "b"), "b").select("a", "group", "b", "text")
+    read = wanted.join(texts.withColumnRenamed("id", "b"), "b").select("a", "group", F.expr("a != b").alias("other"), "b", "text")
 
-    def check(group: pd.DataFrame) -> pd.DataFrame:
-        hub = group["a"].iloc[0]
-        hubs = [shingles(t, words) for t in group.loc[group["b"] == hub, "text"]]
-        rest = group[group["b"] != hub]
-        good = [any(linked(h, shingles(t, words), percent) for h in hubs) for t in rest["text"]]
-        return rest.loc[good, ["a", "b"]]
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows, bounds in whole_groups(batches, ["a", "group"]):
+            good = np.zeros(len(rows), dtype=bool)
+            for start, end in bounds:
+                sets = [shingles(t, words) for t in rows["text"].iloc[start:end]]
+                hubs = end - start - int(rows["other"].iloc[start:end].sum())
+                good[start + hubs : end] = [any(linked(hub, x, percent) for hub in sets[:hubs]) for x in sets[hubs:]]
+            yield rows.loc[good, ["a", "b"]]
 
-    return read.groupBy("a", "group").applyInPandas(check, f"a {id_type}, b {id_type}")
+    return in_groups(read, ["a", "group"], "other").mapInPandas(check, f"a {id_type}, b {id_type}")
 
 
 def _across_components(
@@ -240,24 +245,29 @@ def _across_components(
     )
     id_type = components.schema["id"].dataType.simpleString()
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        a, b = block[block["side"] == "a"], block[block["side"] == "b"]
-        found = []
-        if len(a) and len(b):
-            sketches, sizes, parts = np.stack(b["sketch"].to_numpy()), b["n_shingles"].to_numpy(), b["part"].to_numpy()
-            ids, ranks, signs, band = b["id"].to_numpy(), b["rank"].to_numpy(), np.stack(b["bands"].to_numpy()), block["band"].iloc[0]
-            for id_, sketch, sign, size, own in zip(a["id"], a["sketch"], a["bands"], a["n_shingles"], a["part"]):
-                at = np.flatnonzero((100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)) & (parts != own))
-                differing = differing_bits(sketches[at], sketch)
-                near = differing <= most_differing_bits(size, sizes[at], percent)
-                at, differing = at[near], differing[near]
-                if every_pair:  # a pair that shares several buckets counts in the first one
-                    at = at[(signs[at] == sign).argmax(1) == band]
-                elif len(at):
-                    at = at[np.unique([differing.argmin(), ranks[at].argmin()])]
-                found += [(id_, x) for x in ids[at]]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    dealt = dealt_to_blocks(rows, ["band", "hash"], "id", "stray")
-    pairs = dealt.groupBy("band", "hash", "block_a", "block_b").applyInPandas(compare, f"a {id_type}, b {id_type}")
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block, bounds in whole_groups(batches, keys):
+            ids, sizes, parts, ranks = (block[c].to_numpy() for c in ("id", "n_shingles", "part", "rank"))
+            sketches, signs, on_side_b = np.stack(block["sketch"]), np.stack(block["bands"]), (block["side"] == "b").to_numpy()
+            found = []
+            for start, end in bounds:
+                middle = end - int(on_side_b[start:end].sum())
+                others, band = slice(middle, end), block["band"].iloc[start]
+                for i in range(start, middle):
+                    sized = 100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])
+                    at = middle + np.flatnonzero(sized & (parts[others] != parts[i]))
+                    if len(at):
+                        differing = differing_bits(sketches[at], sketches[i])
+                        near = differing <= most_differing_bits(sizes[i], sizes[at], percent)
+                        at, differing = at[near], differing[near]
+                    if every_pair:  # a pair that shares several buckets counts in the first one
+                        at = at[(signs[at] == signs[i]).argmax(1) == band]
+                    elif len(at):
+                        at = at[[differing.argmin(), ranks[at].argmin()]]
+                    found += [(ids[i], x) for x in ids[at]]
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    keys = ["band", "hash", "block_a", "block_b"]
+    dealt = in_groups(dealt_to_blocks(rows, ["band", "hash"], "id", "stray"), keys, "side")
+    pairs = dealt.mapInPandas(compare, f"a {id_type}, b {id_type}")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
