@@ -1,11 +1,14 @@
 """Near-duplicate documents: banded MinHash candidates, odd sketches, and a check on full shingle sets.
 
 Documents are sets of hashed word shingles.  Equal sets form one class from the start, so copies cost
-nothing further.  Bands of MinHash values put similar sets into the same buckets.  In every bucket all
-sets are compared with one pivot, the one of first rank in a fixed random order, so large buckets give
-as many candidates as they have sets.  A larger MinHash sample of each set, the least hash of every bin,
+nothing further.  Bands of MinHash values put similar sets into the same buckets.  Every bucket
+has a pivot, its set of first rank in a fixed random order.  Each set is compared with the first of its
+pivots, and with the others only if they end up in other components, so large groups give about as many
+candidates as they have sets.  A larger MinHash sample of each set, the least hash of every bin,
 is folded into a bitmap of parities (an odd sketch): the bits in which two bitmaps differ tell how
-similar the sets are, which rules most other candidates out.  The rest is confirmed on the full sets.
+similar the sets are, which rules most other candidates out.  A second bitmap folds all hashes: two of
+those never differ in more bits than the sets do in items, which is sharp for sets of up to about a
+thousand.  The rest is confirmed on the full sets.
 
 Sets that share a bucket but ended up in different components might still be linked to each other
 rather than to the pivot.  Among the sets of other components that its sketch allows, each is compared
@@ -32,6 +35,7 @@ from encore.llm.lineage import settle
 BANDS, ROWS = 28, 5
 #: The first bits of a hash choose its bin; each bin gives one MinHash sample to the sketch.
 BIN_BITS, SKETCH_BITS = 10, 1024
+SKETCH_LONGS = SKETCH_BITS // 64
 TEXTS_PER_CHECK = 256
 
 
@@ -106,7 +110,10 @@ def bands(signatures: list[np.ndarray]) -> np.ndarray:
 def odd_sketch(items: np.ndarray) -> np.ndarray:
     """Bit i tells whether an odd number of samples of the sorted set falls on i; as 64-bit numbers."""
     bins = items >> np.uint64(64 - BIN_BITS)
-    samples = items[np.append(True, bins[1:] != bins[:-1])]
+    return parities(items[np.append(True, bins[1:] != bins[:-1])])
+
+
+def parities(samples: np.ndarray) -> np.ndarray:
     at = (samples % np.uint64(SKETCH_BITS)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=SKETCH_BITS) & 1).astype(np.uint8).view(np.int64)
 
@@ -133,6 +140,11 @@ def differing_bits(sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
     return np.bitwise_count((sketches ^ sketch).view(np.uint64)).sum(1)
 
 
+def few_enough(differing, a, b, percent: int):
+    """Whether linked sets of a and b items can differ in so many items."""
+    return (100 + percent) * differing <= (100 - percent) * (a + b)
+
+
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     common = len(np.intersect1d(a, b, assume_unique=True))
     return 100 * common >= percent * (len(a) + len(b) - common)
@@ -158,7 +170,7 @@ def find_near_duplicates(
                 sizes.append(len(items))
                 digests.append(xxhash.xxh3_128_digest(items.tobytes()))
                 signatures.append(signature(items))
-                sketches.append(odd_sketch(items) if len(items) else None)
+                sketches.append(np.append(odd_sketch(items), parities(items)) if len(items) else None)
             yield pd.DataFrame(
                 {"id": batch["id"], "n_shingles": sizes, "digest": digests, "bands": list(bands(signatures)), "sketch": sketches}
             )
@@ -176,7 +188,9 @@ def find_near_duplicates(
     first = F.min(F.struct(F.xxhash64("id").alias("rank"), "id"))["id"]
     buckets = keys.groupBy("band", "hash").agg(first.alias("pivot"), F.count("*").alias("size")).where("size > 1")
     in_buckets = settle(keys.join(buckets, ["band", "hash"]))
-    with_pivots = in_buckets.where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    # One pivot for each set comes first: in large groups most sets choose the same one.
+    chosen = F.min(F.struct(F.xxhash64("pivot").alias("rank"), "pivot"))["pivot"]
+    with_pivots = in_buckets.where("id != pivot").groupBy(F.col("id").alias("b")).agg(chosen.alias("a")).select("a", "b")
     links = settle(_confirmed(_similar(with_pivots, sets, percent), texts, words, percent))
     components = settle(connected_components(links))
     for every_pair in (False, True):
@@ -196,11 +210,14 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     for side in "ab":
         own = sets.select(F.col("id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("sketch").alias(f"sketch_{side}"))
         pairs = pairs.join(own, side)
-    differing = F.aggregate(
-        F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    of_samples, of_items = (
+        F.aggregate(F.slice(bits, start, SKETCH_LONGS), F.lit(0), lambda total, n: total + n) for start in (1, 1 + SKETCH_LONGS)
     )
-    sized = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return pairs.where(sized & (differing <= most_differing_bits(F.col("n_a"), F.col("n_b"), percent, F))).select("a", "b")
+    a, b = F.col("n_a"), F.col("n_b")
+    sized = 100 * F.least(a, b) >= percent * F.greatest(a, b)
+    near = (of_samples <= most_differing_bits(a, b, percent, F)) & few_enough(of_items, a, b, percent)
+    return pairs.where(sized & near).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -228,21 +245,20 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 def _across_components(
     in_buckets: DataFrame, components: DataFrame, classes: DataFrame, percent: int, every_pair: bool
 ) -> DataFrame:
-    """Pairs in one bucket but different components that may be linked, without those compared with a pivot.
+    """Pairs in one bucket but different components that may be linked.
 
     Only sets outside the pivot's component are compared with the rest of their bucket: with the
-    nearest and the first one of each block, or with all.
+    pivot and the nearest and the first one of each block, or with all but the pivot.
     """
     part = lambda id: components.select(F.col("id").alias(id), F.col("component").alias(f"{id}_part"))
-    rows = (
-        in_buckets.where("size > 2")
+    placed = (
+        in_buckets.where("id != pivot")
         .join(part("id"), "id", "left")
         .join(part("pivot"), "pivot", "left")
-        .select("band", "hash", "id", F.coalesce("id_part", "id").alias("part"), F.coalesce("pivot_part", "pivot").alias("pivot_part"), "pivot")
-        .withColumn("stray", F.expr("part != pivot_part"))
-        .where("id != pivot")
-        .join(classes.select("id", "n_shingles", "sketch", "bands", F.xxhash64("id").alias("rank")), "id")
+        .withColumns({"part": F.coalesce("id_part", "id"), "stray": F.coalesce("id_part", "id") != F.coalesce("pivot_part", "pivot")})
+        .select("band", "hash", "size", "id", "pivot", "part", "stray")
     )
+    rows = placed.where("size > 2").join(classes.select("id", "n_shingles", "sketch", "bands", F.xxhash64("id").alias("rank")), "id")
     id_type = components.schema["id"].dataType.simpleString()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -257,9 +273,13 @@ def _across_components(
                     sized = 100 * np.minimum(sizes[i], sizes[others]) >= percent * np.maximum(sizes[i], sizes[others])
                     at = middle + np.flatnonzero(sized & (parts[others] != parts[i]))
                     if len(at):
-                        differing = differing_bits(sketches[at], sketches[i])
-                        near = differing <= most_differing_bits(sizes[i], sizes[at], percent)
-                        at, differing = at[near], differing[near]
+                        of_samples, of_items = (
+                            differing_bits(sketches[at, half], sketches[i, half])
+                            for half in (slice(SKETCH_LONGS), slice(SKETCH_LONGS, None))
+                        )
+                        near = of_samples <= most_differing_bits(sizes[i], sizes[at], percent)
+                        near &= few_enough(of_items.astype(np.int64), sizes[i], sizes[at], percent)
+                        at, differing = at[near], (of_samples + of_items)[near]
                     if every_pair:  # a pair that shares several buckets counts in the first one
                         at = at[(signs[at] == signs[i]).argmax(1) == band]
                     elif len(at):
@@ -270,4 +290,7 @@ def _across_components(
     keys = ["band", "hash", "block_a", "block_b"]
     dealt = in_groups(dealt_to_blocks(rows, ["band", "hash"], "id", "stray"), keys, "side")
     pairs = dealt.mapInPandas(compare, f"a {id_type}, b {id_type}")
+    if not every_pair:
+        with_pivots = placed.where("stray").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+        pairs = pairs.union(_similar(with_pivots, classes.select("id", "n_shingles", "sketch"), percent))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
