@@ -2,18 +2,19 @@
 
 A gear hash rolls over the bytes of a text; where it falls below a limit at the end of a word, a chunk
 ends.  Borders depend only on the bytes just before them, so a passage is cut the same way wherever it
-stands, and an insertion moves no other border.  Chunks are compared by digest: one that a document
-with a smaller id also holds is repeated.  A run of repeated chunks with enough words is a repeated
-passage; shorter ones, such as common lines, stay.
-
-The chunks at both ends of a passage also hold text around it, so a run is shorter than its passage by
-some seven words on average.  With runs of 20 words, less than one passage of 50 words in a hundred is
-missed.
+stands, and an insertion moves no other border.  Windows of consecutive chunks, just long enough to
+hold the least number of words, are compared by digest: one that a document with a smaller id holds as
+a whole is repeated.  Windows that overlap or touch make up one repeated passage.  Common lines and
+phrases stay, also where a text is made of nothing else.
+
+The chunks at both ends of a passage also hold text around it, so what is found is shorter than the
+passage by some seven words on average.  With windows of 20 words, less than one passage of 50 words in
+a hundred is missed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,9 @@ def _gear() -> np.ndarray:
 
 GEAR = _gear()
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: Odd, so that it has an inverse among 64-bit numbers.
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def chunk_ends(data: bytes) -> np.ndarray:
@@ -78,27 +82,60 @@ def chunks(text: str | None) -> tuple[bytes, np.ndarray, list[int]]:
     return data, ends, digests
 
 
+def sizes(data: bytes, ends: np.ndarray) -> np.ndarray:
+    """Words up to the end of each chunk, in units of 1 / BYTES_PER_WORD; text without white space counts by its bytes."""
+    space = SPACE[np.frombuffer(data, dtype=np.uint8)]
+    at = np.arange(len(space))
+    since = at - np.maximum.accumulate(np.where(space, at, -1))
+    units = BYTES_PER_WORD * (since == 1) + (since > LONG_WORD)
+    units[since == LONG_WORD + 1] += LONG_WORD - BYTES_PER_WORD
+    return np.cumsum(units)[ends - 1]
+
+
+def windows(data: bytes, ends: np.ndarray, digests: list[int], min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First chunk, last chunk and digest of each window: the shortest ones from every chunk on and up to every chunk.
+
+    Chunks of white space alone don't count.  Which windows there are depends only on the text inside them.
+    """
+    own = np.array(digests, dtype=np.int64)
+    chunk = np.flatnonzero(own)
+    if not len(chunk):
+        return chunk, chunk, own[chunk]
+    size, least = np.append(0, sizes(data, ends)[chunk]), min_words * BYTES_PER_WORD
+    first, last = np.arange(len(chunk)), np.searchsorted(size, size[:-1] + least)
+    first, last = first[last < len(size)], last[last < len(size)]
+    up_to = np.arange(1, len(size))
+    start = np.searchsorted(size, size[1:] - least, side="right") - 1
+    more = (start >= 0) & (size[up_to - 1] - size[start] >= least)  # the others are among those from a chunk on
+    first, last = np.append(first, start[more]), np.append(last, up_to[more])
+    powers, inverses = (np.cumprod(np.full(len(chunk), x, dtype=np.uint64)) for x in (BASE, INVERSE))
+    summed = np.append(np.uint64(0), np.cumsum(own[chunk].view(np.uint64) * powers))
+    return chunk[first], chunk[last - 1], ((summed[last] - summed[first]) * inverses[first]).view(np.int64)
+
+
 def repeated_passages(text: str | None, firsts: dict[int, object], min_words: int) -> list[tuple[int, int, int, object]]:
-    """(start, end, words, first document) of each run of repeated chunks, in code points.
+    """(start, end, words, first document) of each run of repeated windows, in code points.
 
-    The first document is the one that holds most of the run's chunks first.
+    The first document is the one that holds most of the run's windows first.
     """
     data, ends, digests = chunks(text)
     starts = [0, *ends.tolist()]
+    repeated = [w for w in zip(*(x.tolist() for x in windows(data, ends, digests, min_words))) if w[2] in firsts]
+    covered = [d == 0 for d in digests]
+    holders: dict[int, list[object]] = defaultdict(list)
+    for first, last, digest in repeated:
+        covered[first : last + 1] = [True] * (last + 1 - first)
+        holders[first].append(firsts[digest])
     found, i = [], 0
     while i < len(digests):
         j = i
-        while j < len(digests) and (digests[j] in firsts or digests[j] == 0):
+        while j < len(digests) and covered[j]:
             j += 1
-        known = [d for d in digests[i:j] if d]
-        if known:
+        if held := Counter(h for k in range(i, j) for h in holders.get(k, ())):
             run = data[starts[i] : starts[j]]
-            words = len(run.split())
-            if max(words, len(run) // BYTES_PER_WORD if words < len(run) // LONG_WORD else 0) >= min_words:
-                start = len(data[: starts[i]].decode("utf-8", "surrogatepass"))
-                size = len(run.decode("utf-8", "surrogatepass"))
-                holders = Counter(firsts[d] for d in known)
-                found.append((start, start + size, words, min(holders, key=lambda h: (-holders[h], h))))
+            start = len(data[: starts[i]].decode("utf-8", "surrogatepass"))
+            size = len(run.decode("utf-8", "surrogatepass"))
+            found.append((start, start + size, len(run.split()), min(held, key=lambda h: (-held[h], h))))
         i = max(j, i + 1)
     return found
 
@@ -116,11 +153,11 @@ def remove_repeats(documents: DataFrame, id: str = "doc_id", text: str = "text",
 
     def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            own = [np.unique(np.array(chunks(t)[2], dtype=np.int64)) for t in batch["text"]]
+            own = [np.unique(windows(*chunks(t), min_words)[2]) for t in batch["text"]]
             ids = batch["id"].repeat([len(x) for x in own])
             yield pd.DataFrame({"id": ids, "digest": np.concatenate(own) if own else []})
 
-    held = texts.mapInPandas(digests, f"id {id_type}, digest long").where("digest != 0")
+    held = texts.mapInPandas(digests, f"id {id_type}, digest long")
     firsts = held.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     repeats = (
         held.join(firsts.select("digest", "first"), "digest")

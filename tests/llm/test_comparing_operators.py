@@ -145,6 +145,21 @@ def test_shared_passages_are_cut_from_later_documents(spark):
     assert substring_dedup.remove_repeats(frame.where("false")).count() == 0
 
 
+def test_only_passages_that_one_document_holds_are_cut(spark):
+    """Earlier texts hold every 16 words of a made-up text, but none holds 20 of them; a whole copy of it goes."""
+    pick = random.Random(4)
+    words = made_up_prose(pick, 200).split()
+    parts = [" ".join(words[i : i + 16]) for i in range(0, 200, 2)]
+    rows = [(i, f"{made_up_prose(pick, 15)} {p} {made_up_prose(pick, 15)}") for i, p in enumerate(parts)]
+    stitched = " ".join(words)
+    unspaced = "".join(pick.choices("abcdefgh語", k=900))
+    rows += [(200, stitched), (201, stitched), (202, unspaced), (203, "xyz" + unspaced)]
+    got = {r.doc_id: r for r in substring_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].deduplicated == text for i, text in rows if i not in (201, 203))
+    assert got[201].deduplicated == "" and [(r.words, r.first_id) for r in got[201].repeats] == [(200, 200)]
+    assert len(got[203].deduplicated) < 200
+
+
 def test_chunk_borders_move_with_the_text():
     pick = random.Random(3)
     text, before = made_up_prose(pick, 400), "inserted words in front "
