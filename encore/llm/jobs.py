@@ -30,9 +30,8 @@ def encoded_documents(spark: SparkSession, base: str, tokenizer_dir: str | None
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
-    """Each passage that a document shares with an earlier one, with its place and the document that keeps it."""
-    found = substring_dedup.remove_repeats(table(spark, base, "documents").select("doc_id", "text"))
-    return found.select("doc_id", F.inline("repeats")).withColumnRenamed("first_id", "first_doc_id")
+    """Every document without the passages that an earlier one holds, and a list of these passages."""
+    return substring_dedup.remove_repeats(table(spark, base, "documents").select("doc_id", "text")).drop("text")
 
 
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
