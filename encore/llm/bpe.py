@@ -10,8 +10,10 @@ applying the merges in order, without a merge loop.
 from __future__ import annotations
 
 import json
+import os
 import re
 import unicodedata
+from collections.abc import Callable
 from hashlib import sha256
 
 import ahocorasick
@@ -29,6 +31,7 @@ LONGEST_CACHED = 60
 #: Python's split() takes these separators for white space; Unicode's property doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
+NO_WHITE_SPACE = regex.compile(r"\P{White_Space}+")
 NEVER = 1 << 60
 
 
@@ -58,6 +61,8 @@ class WordBpe:
         self._learn_merges(model["merges"])
         self._index_tokens()
         self.known: dict[str, tuple[int, str, str]] = {}
+        self.word_counts = Counts(lambda word: len(self.encode_word(word)))
+        self.counts = Counts(self._count_chunk)
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _learn_merges(self, merges: list) -> None:
@@ -132,6 +137,12 @@ class WordBpe:
             ids.append(token)
         return ids[::-1]
 
+    def _words(self, part: str) -> list[str]:
+        if not part.isascii():
+            # Letters are lowered one by one, so a sigma at the end of a word stays an ordinary one.
+            part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
+        return self.find_words(part.lower())
+
     def _encode_chunk(self, chunk: str) -> tuple[int, str, str]:
         """Encodes text without white space: words, marks, single digits and special tokens."""
         ids: list[int] = []
@@ -139,10 +150,7 @@ class WordBpe:
             if part in self.special:
                 ids.append(self.special[part])
                 continue
-            if not part.isascii():
-                # Letters are lowered one by one, so a sigma at the end of a word stays an ordinary one.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ")
-            for word in self.find_words(part.lower()):
+            for word in self._words(part):
                 ids += self.encode_word(word)
         return len(ids), " ".join(map(str, ids)), " ".join([self.text_of[i] for i in ids])
 
@@ -163,6 +171,18 @@ class WordBpe:
                 out.append(done)
         return out
 
+    def _count_chunk(self, chunk: str) -> int:
+        if "<" in chunk:
+            return self._encode_chunk(chunk)[0]
+        return sum(map(self.word_counts.__getitem__, self._words(chunk)))
+
+    def chunk_counts(self, text: str) -> list[int]:
+        """Number of ids of each run of text between white space; cheaper than the ids themselves."""
+        for kept in (self.counts, self.word_counts, self.pairs):
+            if len(kept) >= CACHED_CHUNKS:
+                kept.clear()
+        return list(map(self.counts.__getitem__, text.split() if not NOT_SPACE.search(text) else NO_WHITE_SPACE.findall(text)))
+
     def encode(self, text: str | None) -> list[int]:
         return [int(i) for _, ids, _ in self.chunks(text or "") for i in ids.split(" ")]
 
@@ -171,6 +191,19 @@ class WordBpe:
         return " ".join([self.text_of[i] for i in ids if i in self.text_of])
 
 
+class Counts(dict):
+    """Results of a function by text; each is computed when first asked for, and kept unless the text is long."""
+
+    def __init__(self, count: Callable[[str], int]):
+        self.count = count
+
+    def __missing__(self, text: str) -> int:
+        n = self.count(text)
+        if len(text) <= LONGEST_CACHED:
+            self[text] = n
+        return n
+
+
 _LOADED: dict[str, WordBpe] = {}
 
 
@@ -182,6 +215,11 @@ def load_once(definition: str) -> WordBpe:
     return _LOADED[key]
 
 
+def default_file(folder: str | None = None) -> str:
+    """The tokenizer file in ``folder``, or in the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def encode_texts(documents: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
     """Adds n_tokens, ``token_ids`` (decimal ids joined by spaces) and ``decoded``, the text the ids stand for.
 

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.llm import chat, embedding_dedup, licences, near_dedup, packing, personal_data, quality_classifier, quality_rules, substring_dedup
-from encore.llm.bpe import encode_texts
+from encore.llm.bpe import default_file, encode_texts
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -22,8 +20,7 @@ def held_out(id: Column) -> Column:
 
 def encoded_documents(spark: SparkSession, base: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of every document, with digests of its ids and of the text they decode to."""
-    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = encode_texts(table(spark, base, "documents").select("doc_id", "text"), file)
+    encoded = encode_texts(table(spark, base, "documents").select("doc_id", "text"), default_file(tokenizer_dir))
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

@@ -191,25 +191,38 @@ def test_classifier_scores_odd_rows_and_copes_without_labels(spark, odd_rows):
     assert {r.score for r in none.collect()} == {0.5} and none.count() == odd_rows.count()
 
 
-def test_packing_places_every_text_whole(spark, odd_rows):
+@pytest.mark.parametrize("word, tokens", [("é ", 1), ("wörd ", 3)])
+def test_packing_places_every_text_whole(spark, odd_rows, library, word, tokens):
     pick = random.Random(4)
-    texts = [(100 + i, "wörd " * pick.randint(0, 60)) for i in range(300)]
+    texts = [(100 + i, word * pick.randint(0, 60)) for i in range(300)]
     rows = odd_rows.select("doc_id", "text").union(spark.createDataFrame(texts, "doc_id long, text string"))
     packed = packing.pack_documents(rows, lengths=(16, 32, 64), group_characters=20_000).collect()
     assert len({r.sequence_id for r in packed}) == len(packed)
     joined = {}
     for r in packed:
-        assert r.n_words == sum(p.n_words for p in r.pieces) <= r.length
-        assert r.length == min(n for n in (16, 32, 64) if n >= r.n_words)
+        assert r.n_words == sum(p.n_words for p in r.pieces)
+        assert r.n_tokens == sum(p.n_tokens for p in r.pieces) <= r.length
+        assert r.length == min(n for n in (16, 32, 64) if n >= r.n_tokens)
         for p in r.pieces:
             assert p.n_words == len(p.text.split())
+            assert p.n_tokens == len(library.encode(p.text, add_special_tokens=False).ids)
             joined.setdefault(p.id, []).append((p.start, p.text))
     twice = 4
     for r in rows.collect():
         if r.doc_id != twice:
             assert "".join(t for _, t in sorted(joined[r.doc_id])) == (r.text or "")
     assert len(joined[twice]) == 2
-    assert sum(r.n_words for r in packed) >= 0.97 * sum(r.length for r in packed)
+    assert len(library.encode(word, add_special_tokens=False).ids) == tokens
+    # Words stay whole, so only a multiple of their tokens can be filled.
+    assert sum(r.n_tokens for r in packed) >= 0.97 * sum(r.length - r.length % tokens for r in packed)
+
+
+def test_text_without_white_space_is_cut_to_the_longest_sequence(library, encoder):
+    pick = random.Random(9)
+    text = "in front " + "".join(pick.choices("abcé語,1", k=3000)) + " and behind"
+    found = packing.pieces(text, 64, encoder)
+    assert "".join(t for *_, t in found) == text and len(found) > 10
+    assert all(n == len(library.encode(t, add_special_tokens=False).ids) <= 64 for _, n, _, t in found)
 
 
 def test_empty_tables_give_empty_results(spark):
