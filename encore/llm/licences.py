@@ -1,8 +1,8 @@
 """Find licence notices by comparing normalised text with templates.
 
 A piece of text matches a template when the Dice coefficient of their sets of word pairs reaches the
-threshold.  Pieces are sentences, lines and paragraphs, so a notice is found inside other text and
-across line breaks.  Two exact bounds keep most text out of the comparison: a match needs at least one
+threshold.  Pieces are sentences, lines, paragraphs, and windows of as many words as a template has, so a
+notice is found inside other text, across line breaks and behind comment marks.  Two exact bounds keep most text out of the comparison: a match needs at least one
 of a few pairs of the template, and set sizes whose ratio allows the threshold.
 """
 
@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -69,6 +72,41 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
+#: The names by which short notices call a licence.
+TITLES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3", "GPL v3"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU General Public License v2.0", "GNU GPL v2", "GPLv2", "GPL v2"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU Lesser General Public License v3.0", "LGPLv3"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License v2.1", "LGPLv2.1"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU Affero General Public License v3.0", "AGPLv3"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "ISC": ("ISC License",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0"),
+    "CC-BY-4.0": ("Creative Commons Attribution 4.0 International License",),
+    "CC-BY-SA-4.0": ("Creative Commons Attribution-ShareAlike 4.0 International License",),
+    "CC-BY-NC-4.0": ("Creative Commons Attribution-NonCommercial 4.0 International License",),
+    "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",),
+    "CC-BY-NC-ND-4.0": ("Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",),
+    "CC0-1.0": (),
+    "Unlicense": ("Unlicense",),
+}
+SHORT = ("Licensed under the {}", "Released under the {}", "Distributed under the {}", "Licensed under the terms of the {}")
+GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} General Public License as "
+    "published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+for _name, _header in {
+    "LGPL-3.0": ("program", "Lesser", "3"), "LGPL-2.1": ("library", "Lesser", "2.1"), "AGPL-3.0": ("program", "Affero", "3")
+}.items():
+    TEMPLATES[_name] = (GNU_HEADER.format(*_header),)
+for _name, _titles in TITLES.items():
+    _short = [wording.format(title) for title in _titles for wording in SHORT]
+    TEMPLATES[_name] = (*TEMPLATES.get(_name, ()), *_short, f"SPDX-License-Identifier: {_name}")
+
 WORDS = re.compile(r"\w+(?:\.\d+)*")
 LINE = re.compile(r"[^\n]+")
 SENTENCE = re.compile(r"\S.*?(?:[.!?:](?=\s|$)|$)", re.MULTILINE)
@@ -88,12 +126,15 @@ class Scanner:
     def __init__(self, templates: dict[str, tuple[str, ...]], threshold: float):
         self.threshold = threshold
         self.templates = [(name, word_pairs(text)) for name, texts in templates.items() for text in texts]
+        self.sizes = [len(WORDS.findall(text)) - 1 for texts in templates.values() for text in texts]
         self.needed = ahocorasick.Automaton()
-        for _, pairs in self.templates:
+        self.needing: dict[tuple[str, str], list[int]] = defaultdict(list)
+        for i, (_, pairs) in enumerate(self.templates):
             # A match shares at least t / (2 - t) of the template's pairs, so it holds one of any larger rest.
             shared = math.ceil(len(pairs) * threshold / (2 - threshold) - 1e-9)
             for a, b in sorted(pairs, key=lambda p: (-len(p[0] + p[1]), p))[: len(pairs) - shared + 1]:
                 self.needed.add_word(f" {a} {b} ", True)
+                self.needing[a, b].append(i)
         self.needed.make_automaton()
 
     def may_match(self, text: str) -> bool:
@@ -109,20 +150,46 @@ class Scanner:
         score, name = max(near, key=lambda x: x[0], default=(0.0, ""))
         return (name, score) if score >= self.threshold and pairs else None
 
+    def windows(self, text: str) -> Iterator[tuple[str, float, int, int]]:
+        """For each template, the likeliest windows of its length that match and don't overlap."""
+        words = list(WORDS.finditer(text))
+        pairs = list(pairwise(m[0].lower() for m in words))
+        starts: dict[int, set[int]] = defaultdict(set)
+        for at, pair in enumerate(pairs):
+            for i in self.needing.get(pair, ()):
+                size = self.sizes[i]
+                starts[i].update(range(max(0, at - size + 1), max(0, min(at, len(pairs) - size)) + 1))
+        for i, own in starts.items():
+            (name, template), size = self.templates[i], self.sizes[i]
+            best = None
+            for start in sorted(own):
+                score = dice(set(pairs[start : start + size]), template)
+                if score < self.threshold:
+                    continue
+                match = name, score, words[start].start(), words[min(start + size, len(pairs))].end()
+                if best and match[2] >= best[3]:
+                    yield best
+                    best = None
+                if not best or score > best[1]:
+                    best = match
+            if best:
+                yield best
+
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """(licence, dice, start, end) of matching pieces in order; of overlapping ones the likeliest, then the longest."""
         if not text or not self.may_match(text):
             return []
-        found = []
+        found = list(self.windows(text))
         for start, end in {m.span() for kind in (SENTENCE, LINE, PARAGRAPH) for m in kind.finditer(text)}:
             piece = text[start:end]
             if self.may_match(piece) and (match := self.best(piece)):
                 found.append((*match, start, end))
         kept: list[tuple[str, float, int, int]] = []
         for match in sorted(found, key=lambda m: (-m[1], m[2] - m[3], m[2])):
-            if all(match[3] <= k[2] or match[2] >= k[3] for k in kept):
-                kept.append(match)
-        return sorted(kept, key=lambda m: m[2])
+            at = bisect(kept, match[2], key=lambda k: k[2])
+            if (not at or kept[at - 1][3] <= match[2]) and (at == len(kept) or match[3] <= kept[at][2]):
+                kept.insert(at, match)
+        return kept
 
 
 def find_licences(

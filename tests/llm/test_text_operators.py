@@ -158,6 +158,21 @@ def test_licence_scan_equals_comparison_with_every_template():
             assert scanner.scan(f"Some words before. {text}\nAnd after it.")[0][0] == name
 
 
+def test_notices_are_found_whatever_lines_and_sentences_they_share():
+    scanner = licences.Scanner(licences.TEMPLATES, 0.8)
+    names = lambda text: [found[0] for found in scanner.scan(text)]
+    gpl = licences.TEMPLATES["GPL-3.0"][1].split()
+    warranty = "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of it."
+    lines = [" ".join(gpl[i : i + 11]) for i in range(0, len(gpl), 11)] + [warranty, "See the license for more details."]
+    for mark in "#*":
+        assert names("\n".join(f"{mark} {line}" for line in lines)) == ["GPL-3.0"]
+    apache = licences.TEMPLATES["Apache-2.0"][1]
+    assert names(f"Copyright of the people who wrote this file and others {apache} and so on, in a line with many more words") == ["Apache-2.0"]
+    assert names("Licensed under the MIT License.") == names("// SPDX-License-Identifier: MIT") == ["MIT"]
+    assert names("Licensed under the GNU Lesser General Public License, version 3.") == ["LGPL-3.0"]
+    assert names("The license under which free software is given to people matters.") == []
+
+
 def test_licence_scan_on_odd_rows(odd_rows):
     assert licences.find_licences(odd_rows).where("size(licences) > 0").count() == 0
 
