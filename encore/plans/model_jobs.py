@@ -13,11 +13,11 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.text import has_user, user_id_int
-from encore.operators.matching import exact_match_flag
 from encore.sources import tables as src
 
 CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
@@ -25,6 +25,9 @@ CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
 BEHAVIOUR_PAGES = ("NextSong", "Thumbs Up", "Thumbs Down", "Roll Advert", "Add to Playlist", "Add Friend",
                    "Home", "Help", "Error", "Settings", "Logout", "Upgrade", "Downgrade", "About")
 
+# Features that the artists are dealt to for taste clusters.
+TASTE_SLOTS = 1 << 16
+
 
 def churn_features(events: DataFrame) -> DataFrame:
     """One row per user: label and behaviour before the user's first cancel step."""
@@ -78,29 +81,29 @@ def report_holdout_auc(hold: DataFrame) -> float | None:
 
 
 def taste_shares(spark: SparkSession, base: str) -> DataFrame:
-    """Per user and artist: the share of the user's matched plays."""
-    ev = src.log_events(spark, base).where((F.col("page") == "NextSong") & has_user("user_id"))
-    m = exact_match_flag(ev, src.song_records(spark, base)).where("matched")
-    counts = m.groupBy(user_id_int("user_id").alias("user_id"), "artist").agg(F.count(F.lit(1)).alias("n"))
+    """Per user and artist: the share of the user's plays.
+
+    Names to which the catalogue gives one id count as one artist; a name it lacks stands for itself.
+    """
+    played = src.log_events(spark, base).where((F.col("page") == "NextSong") & has_user("user_id") & F.col("artist").isNotNull())
+    counts = played.groupBy(user_id_int("user_id").alias("user_id"), "artist").agg(F.count(F.lit(1)).alias("n"))
+    ids = src.song_records(spark, base).groupBy(F.col("artist_name").alias("artist")).agg(F.min("artist_id").alias("_id"))
+    counts = counts.join(ids, "artist", "left").groupBy("user_id", F.coalesce("_id", "artist").alias("artist")).agg(F.sum("n").alias("n"))
     tot = counts.groupBy("user_id").agg(F.sum("n").alias("tot"))
     return counts.join(tot, "user_id").select("user_id", "artist", (F.col("n") / F.col("tot")).alias("share"))
 
 
-def user_taste_clusters(spark: SparkSession, base: str, k: int = 8, top_artists: int = 200) -> DataFrame:
-    """Users grouped by k-means over their play shares of the most played artists.
+def user_taste_clusters(spark: SparkSession, base: str, k: int = 8, slots: int = TASTE_SLOTS) -> DataFrame:
+    """All users grouped by k-means over their play shares of all artists.
 
-    The feature space is the ``top_artists`` most played artists (a fixed-size
-    pivot), plus the share of plays outside them.
+    Each artist counts in one of ``slots`` features, chosen by a hash, so models stay small with any
+    number of artists.  Users without plays have no shares and are alike.
     """
-    shares = taste_shares(spark, base).cache()
-    top = shares.groupBy("artist").agg(F.sum("share").alias("w")).orderBy(F.desc("w"), "artist").limit(top_artists)
-    names = [r[0] for r in top.collect()]  # at most top_artists names
-    wide = shares.where(F.col("artist").isin(names)).groupBy("user_id").pivot("artist", names).agg(F.first("share")).fillna(0.0)
-    # Artist names may hold dots or back-ticks, so pivoted columns get positional names.
-    wide = wide.toDF("user_id", *[f"a{i}" for i in range(len(wide.columns) - 1)])
-    cols = [c for c in wide.columns if c != "user_id"]
-    other = F.lit(1.0) - sum((F.col(c) for c in cols), F.lit(0.0))
-    feats = VectorAssembler(inputCols=[*cols, "_other"], outputCol="features").transform(wide.withColumn("_other", other))
-    kk = max(1, min(k, feats.count()))
+    by_slot = taste_shares(spark, base).groupBy("user_id", F.pmod(F.xxhash64("artist"), F.lit(slots)).cast("int").alias("slot"))
+    tastes = by_slot.agg(F.sum("share").alias("share")).groupBy("user_id").agg(F.collect_list(F.struct("slot", "share")).alias("shares"))
+    users = src.log_events(spark, base).where(has_user("user_id")).select(user_id_int("user_id").alias("user_id")).distinct()
+    vector = F.udf(lambda shares: Vectors.sparse(slots, [(s["slot"], s["share"]) for s in shares or ()]), VectorUDT())
+    feats = users.where("user_id IS NOT NULL").join(tastes, "user_id", "left").select("user_id", vector("shares").alias("features")).cache()
+    kk = max(2, min(k, feats.count()))
     model = KMeans(k=kk, seed=7, featuresCol="features", predictionCol="cluster").fit(feats)
     return model.transform(feats).select(F.col("user_id").cast("int"), F.col("cluster").cast("int"))

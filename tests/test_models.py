@@ -38,3 +38,10 @@ def test_churn_model_scores_every_user(spark):
 def test_taste_clusters_one_row_per_user(spark):
     out = model_jobs.user_taste_clusters(spark, data_dir("sf0.01"))
     assert out.count() == out.select("user_id").distinct().count() > 0
+
+
+def test_taste_clusters_hold_every_user(spark):
+    base = data_dir("sf0.001")
+    users = src.log_events(spark, base).where(F.trim("user_id") != "").select(F.trim("user_id").cast("int").alias("user_id")).distinct()
+    got = model_jobs.user_taste_clusters(spark, base)
+    assert got.count() == users.count() == got.join(users, "user_id").count()
