@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import has_user, user_id_int, word_set
 from encore.operators.cooccurrence import cooccurrence
+from encore.operators.identity import dense_ids
 from encore.plans.events import plays
 from encore.sources import tables as src
 
@@ -54,14 +55,16 @@ def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.9
     )
 
 
-def song_recommendations(spark: SparkSession, base: str, k: int = 10, neighbours: int = 20, popular: int = 100) -> DataFrame:
+def song_recommendations(spark: SparkSession, base: str, k: int = 10, neighbours: int = 20) -> DataFrame:
     """Ten unplayed catalogue songs per user by item-based collaborative filtering on implicit plays.
 
     Song similarity is the cosine of their listener sets (co-occurrence counts
     over users); each song keeps its ``neighbours`` most similar songs; a user's
     candidates are the neighbours of the songs they played, scored by summed
     similarity weighted by how often they played the source song.  Users with
-    fewer than ``k`` candidates are filled from the ``popular`` most played songs.
+    fewer than ``k`` candidates, also those who played no catalogue song, go on
+    with the songs they haven't played in order of popularity, so only a user
+    who leaves fewer than ``k`` songs of the catalogue unplayed gets fewer.
     """
     plays_by_song = listened(spark, base).groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
     listeners = plays_by_song.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
@@ -76,14 +79,19 @@ def song_recommendations(spark: SparkSession, base: str, k: int = 10, neighbours
     cand = plays_by_song.join(top_n.withColumnRenamed("src", "song_id"), "song_id").groupBy("user_id", F.col("dst").alias("song_id")).agg(
         F.sum(F.col("sim") * F.log1p("plays")).alias("score")
     )
-    # The most played songs, a list of at most ``popular`` ids, offered to every user as low-scored fill-ins.
-    pop = [r[0] for r in listeners.orderBy(F.desc("n"), "song_id").limit(popular).select("song_id").collect()]
-    users = plays_by_song.select("user_id").distinct()
-    fill = users.select(
-        "user_id", F.posexplode(F.array(*[F.lit(x) for x in pop]) if pop else F.array().cast("array<string>")).alias("_pos", "song_id")
-    ).select("user_id", "song_id", (F.lit(-1.0) - F.col("_pos")).alias("score"))
-    allc = cand.unionByName(fill).groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
-    unplayed = allc.join(plays_by_song.select("user_id", "song_id"), ["user_id", "song_id"], "left_anti")
+    played = plays_by_song.select("user_id", "song_id")
+    cand = cand.join(played, ["user_id", "song_id"], "left_anti")
+    songs = src.song_records(spark, base).where(F.col("song_id").isNotNull()).select("song_id").distinct()
+    ranked = songs.join(listeners, "song_id", "left").select("song_id", F.coalesce("n", F.lit(0)).alias("n"))
+    ranked = dense_ids(ranked, "_pos", [F.desc("n"), F.col("song_id")]).select("song_id", "_pos")
+    users = src.log_events(spark, base).where(has_user("user_id")).select(user_id_int("user_id").alias("user_id")).where("user_id IS NOT NULL").distinct()
+    # Among the first (songs played + k) of all songs, at least k are unplayed.
+    short = users.join(cand.groupBy("user_id").agg(F.count(F.lit(1)).alias("_found")), "user_id", "left").where(F.coalesce("_found", F.lit(0)) < k)
+    short = short.join(played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_played")), "user_id", "left")
+    places = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_played", F.lit(0)) + F.lit(k - 1))).alias("_pos")
+    fill = short.select("user_id", places).join(ranked, "_pos").select("user_id", "song_id", (F.lit(-1.0) - F.col("_pos")).alias("score"))
+    fill = fill.join(played, ["user_id", "song_id"], "left_anti")
+    unplayed = cand.unionByName(fill).groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id")
     return unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "user_id", F.col("rank").cast("int"), "song_id", "score"

@@ -77,3 +77,12 @@ def test_recommendations_are_unplayed_and_ranked(spark):
     per_user = recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("song_id").alias("d"), F.max("rank").alias("m"))
     assert per_user.where((F.col("n") > 10) | (F.col("n") != F.col("d")) | (F.col("m") != F.col("n"))).count() == 0
     assert per_user.count() > 0
+
+
+def test_every_user_gets_ten_recommendations(spark):
+    base = data_dir("sf0.001")
+    users = duck_for(base).execute("SELECT count(DISTINCT TRY_CAST(trim(user_id) AS INTEGER)) FROM log_events WHERE trim(user_id) <> ''").fetchone()[0]
+    songs = duck_for(base).execute("SELECT count(DISTINCT song_id) FROM song_records").fetchone()[0]
+    played = {r.user_id: r.n for r in similarity_jobs.listened(spark, base).groupBy("user_id").agg(F.countDistinct("song_id").alias("n")).collect()}
+    got = {r.user_id: r.n for r in similarity_jobs.song_recommendations(spark, base).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert len(got) == users and all(n == min(10, songs - played.get(u, 0)) for u, n in got.items())
