@@ -27,7 +27,7 @@ def transition_edges(events: DataFrame) -> DataFrame:
     return moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float | None = None, check_every: int = 10,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_every: int = 10,
              max_iter: int = 2000) -> DataFrame:
     """Stationary ranks (summing to 1) of the damped walk; nodes without out-edges jump uniformly.
 
@@ -39,14 +39,13 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
 
     where ``w_in(v)`` is the summed edge probability into v: one join of the
     edges with ``y``, one aggregation and one sum per step.  Every
-    ``check_every`` steps ``y`` is checkpointed (cutting lineage) and the L1
-    change of the ranks is compared with ``tol`` (by default small enough that
-    the smallest rank is within 1e-6 relative of the fixed point).
+    ``check_every`` steps ``y`` is checkpointed (cutting lineage) and the largest
+    relative change of any node's rank is compared with ``tol``.  Ranks that
+    still change more after ``max_iter`` steps are an error.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
     n = nodes.count()
-    tol = tol if tol is not None else 5e-9 / n
     out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
     norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint(eager=True)
     w_in = norm.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("w_in")).checkpoint(eager=True)
@@ -65,11 +64,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         cached = nxt if i % check_every else None
         y, c = nxt, (1.0 - total) / n
         if i % check_every == 0:
-            moved = y.join(prev_y.withColumnRenamed("y", "old"), "node").agg(F.sum(F.abs(F.col("y") + F.lit(c) - F.col("old") - F.lit(prev_c)))).first()[0]
-            delta = (moved or 0.0) + (n - n_in) * abs(c - prev_c)
+            rank, old = F.col("y") + F.lit(c), F.col("old") + F.lit(prev_c)
+            moved = y.join(prev_y.withColumnRenamed("y", "old"), "node").agg(F.max(F.abs(rank - old) / rank)).first()[0]
+            delta = max(moved or 0.0, abs(c - prev_c) / c if n > n_in else 0.0)
             prev_y, prev_c = y, c
             if delta < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks have not converged after {max_iter} steps")
     return nodes.join(y, "node", "left").select("node", (F.coalesce(F.col("y"), F.lit(0.0)) + F.lit(c)).alias("rank"))
 
 

@@ -1,6 +1,7 @@
 """Graph rank against a dense fixed point; models keep hold-out users out and score everyone."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from encore.plans import graph_jobs, model_jobs
@@ -27,6 +28,12 @@ def test_graph_rank_matches_dense_fixed_point(spark):
     assert max(abs(got[a] - x[idx[a]]) / x[idx[a]] for a in nodes) < 1e-6
 
 
+def test_graph_rank_without_convergence_is_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("a", "c", 2.0)], "src string, dst string, w double")
+    with pytest.raises(RuntimeError, match="not converged"):
+        graph_jobs.pagerank(edges.selectExpr("src AS node").distinct(), edges, max_iter=10)
+
+
 def test_churn_model_scores_every_user(spark):
     base = data_dir("sf0.01")
     out = model_jobs.churn_model(spark, base)
