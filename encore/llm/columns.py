@@ -16,15 +16,25 @@ def with_results(df: DataFrame, columns: str | list[str], schema: str, prepare:
     ``prepare`` runs once per task and returns the function for one row, which gets ``None`` for a
     NULL and returns a tuple in schema order.  A column of the same name as a result is replaced.
     """
+
+    def prepare_rows():
+        one = prepare()
+        return lambda *values: [one(*row) for row in zip(*values)]
+
+    return with_batch_results(df, columns, schema, prepare_rows)
+
+
+def with_batch_results(df: DataFrame, columns: str | list[str], schema: str, prepare: Callable[[], Callable]) -> DataFrame:
+    """Like ``with_results``, for a function that gets the columns of many rows and returns a tuple for each row."""
     columns = [columns] if isinstance(columns, str) else columns
     struct = T._parse_datatype_string(schema)
     names = struct.fieldNames()
 
     @F.pandas_udf(struct)
     def run(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        one = prepare()
+        compute = prepare()
         for values in batches:
-            rows = [one(*row[:-1]) for row in zip(*values)]
+            rows = compute(*values[:-1])
             yield pd.DataFrame({n: pd.Series([r[i] for r in rows], dtype=object) for i, n in enumerate(names)})
 
     results = {n.lower() for n in names}

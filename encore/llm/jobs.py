@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import chat, embedding_dedup, licences, near_dedup, packing, personal_data, quality_classifier, quality_rules, substring_dedup
+from encore.llm import (
+    chat, embedding_dedup, licences, near_dedup, packing, personal_data, quality_classifier, quality_rules, secret_scan, substring_dedup,
+)
 from encore.llm.bpe import default_file, encode_texts
+from encore.llm.personal_data import listed, of_kinds
+from encore.llm.phrases import find_collocations
+from encore.llm.word_runs import find_word_runs, strongest
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -38,16 +43,16 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
 
 
+def span_columns(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    """A count for each of ``kinds``, a digest of their spans, and all spans as text."""
+    counts = [F.size(of_kinds(spans, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(listed(of_kinds(spans, *kinds)), 256).alias("base_sha256"), listed(F.col(spans)).alias("spans")]
+
+
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a digest of the standard kinds."""
     found = personal_data.find_personal_data(table(spark, base, "documents").select("doc_id", "text"))
-    counts = [
-        F.size(personal_data.of_kinds("spans", kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.BASE_KINDS
-    ]
-    base_spans = personal_data.listed(personal_data.of_kinds("spans", *personal_data.BASE_KINDS))
-    return found.select(
-        "doc_id", *counts, F.sha2(base_spans, 256).alias("base_sha256"), personal_data.listed(F.col("spans")).alias("spans")
-    )
+    return found.select("doc_id", *span_columns("spans", personal_data.BASE_KINDS))
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
@@ -78,3 +83,24 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Near duplicates of every vector among those of its label."""
     return embedding_dedup.link_vectors(table(spark, base, "embeddings"), least_cosine=0.93)
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language."""
+    return find_collocations(table(spark, base, "documents"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Secrets of every document: counts by kind, all spans, and a digest of the standard kinds."""
+    found = secret_scan.find_secrets(table(spark, base, "documents").select("doc_id", "text"))
+    return found.select("doc_id", *span_columns("secrets", secret_scan.BASE_KINDS))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Repeating stretches of words in every document: their number, the strongest one, and digests of all runs and of the rest."""
+    found = find_word_runs(documents.select("doc_id", "text")).withColumn("best", strongest("runs"))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*", F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
