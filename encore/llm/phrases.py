@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from encore.llm.columns import quoted
 from encore.llm.lineage import settle
 
-#: Bytes of text in a shard; about 25 times as much memory is needed while it is mined.
+#: Bytes of text in a shard; mining one takes up to about 25 times as much memory.  The method saves work while
+#: the least count of phrases is a few times the number of shards, so on a larger corpus raise that count, too.
 SHARD_BYTES = 24 << 20
 #: Marks of candidates in the bitmap that every task gets (8 MB).
 MARKS = 1 << 26
@@ -52,6 +53,10 @@ class Shard:
         words.append(BORDER)
         self.texts.append(np.fromiter(map(self.numbers.__getitem__, words), np.int32, len(words)))
 
+    def join(self, other: Shard) -> None:
+        numbers = np.fromiter(map(self.numbers.__getitem__, other.numbers), np.int32, len(other.numbers))
+        self.texts += [numbers[t] for t in other.texts]
+
     def spelled(self, starts: np.ndarray, length: int) -> list[str]:
         words = list(self.numbers)
         return [b" ".join([words[n] for n in row]).decode() for row in self.words[starts[:, None] + np.arange(length)].tolist()]
@@ -91,16 +96,25 @@ def mixed(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def shards(batches: Iterator[pd.DataFrame], shard_bytes: int) -> Iterator[tuple[int, dict[str, Shard]]]:
-    """Sizes of the shards in bytes, and their words by language."""
+    """Sizes of the shards in bytes, and their words by language.
+
+    The last texts join the shard before them: almost anything would be frequent in a small shard.
+    """
     size, langs = 0, defaultdict(Shard)
+    full: tuple[int, dict[str, Shard]] | None = None
     for batch in batches:
         for lang, text in zip(batch["lang"], batch["text"]):
             text = text.encode()
             langs[lang].add(text)
             size += len(text)
             if size >= shard_bytes:
-                yield size, langs
-                size, langs = 0, defaultdict(Shard)
+                if full:
+                    yield full
+                full, size, langs = (size, langs), 0, defaultdict(Shard)
+    if full:
+        for lang, shard in langs.items():
+            full[1][lang].join(shard)
+        size, langs = full[0] + size, full[1]
     if langs:
         yield size, langs
 
@@ -119,9 +133,14 @@ def candidate_marks(texts: DataFrame, total: int, least_count: int, longest: int
             slots = np.flatnonzero(marks)
             yield pd.DataFrame({"slot": slots.astype(np.int32), "marks": marks[slots].view(np.int64)})
 
-    found = texts.mapInPandas(mine, "slot int, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks")).toPandas()
+    def pack(batches):
+        for found in batches:
+            yield pd.DataFrame({"slots": [found["slot"].to_numpy().tobytes()], "marks": [found["marks"].to_numpy().tobytes()]})
+
+    found = texts.mapInPandas(mine, "slot int, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks"))
     marks = np.zeros(MARKS // 64, np.uint64)
-    marks[found["slot"].to_numpy()] = found["marks"].to_numpy().view(np.uint64)
+    for row in found.mapInPandas(pack, "slots binary, marks binary").collect():
+        marks[np.frombuffer(row["slots"], np.int32)] = np.frombuffer(row["marks"], np.uint64)
     return marks
 
 
