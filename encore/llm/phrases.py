@@ -1,9 +1,10 @@
 """Phrases whose words stand together more often than chance, mined shard by shard.
 
-A phrase that is frequent in the whole corpus is frequent, in proportion, in at least one shard of it.
-So each shard is first mined completely at its share of the least count.  What is frequent in any
-shard is a candidate, and a second pass counts all candidates exactly.  A shard is a bounded amount
-of text that one task holds as arrays of numbers.
+A shard is a bounded amount of text that one task holds as arrays of numbers.  Each shard is mined
+completely at a local support within its share of the least count: a phrase that it leaves out can't
+have occurred there more than once.  The reported counts therefore bound each phrase's count in the
+whole corpus from above, and phrases that may reach the least count are candidates.  Those of up to two
+words come first, so longer ones are only built from candidates.  A last pass counts all of them exactly.
 
 Candidates are kept as marks in a bitmap of fixed size.  A phrase that shares its mark with a candidate
 is counted as well, in every shard, so each count is whole, and the final counts decide.
@@ -23,8 +24,7 @@ from pyspark.sql import functions as F
 from encore.llm.columns import quoted
 from encore.llm.lineage import settle
 
-#: Bytes of text in a shard; mining one takes up to about 25 times as much memory.  The method saves work while
-#: the least count of phrases is a few times the number of shards, so on a larger corpus raise that count, too.
+#: Bytes of text in a shard; mining one takes up to about 15 times as much memory.
 SHARD_BYTES = 24 << 20
 #: Marks of candidates in the bitmap that every task gets (8 MB).
 MARKS = 1 << 26
@@ -61,13 +61,13 @@ class Shard:
         words = list(self.numbers)
         return [b" ".join([words[n] for n in row]).decode() for row in self.words[starts[:, None] + np.arange(length)].tolist()]
 
-    def phrases(self, lang: str, longest: int, keep: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, lang: str, longest: int, keep: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: it, and one start, the count and the hash of each phrase that ``keep`` accepts.
 
-        ``keep`` gets hashes and counts.  Phrases are only built from accepted ones a word shorter.
+        ``keep`` gets the length, hashes and counts.  Phrases are only built from accepted ones a word shorter.
         """
         words = self.words = np.concatenate(self.texts)
-        at = np.flatnonzero(words)
+        at = np.flatnonzero(words).astype(np.int32)
         ids = words[at]
         seed = xxhash.xxh3_64_intdigest(lang.encode())
         hashes = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in self.numbers), np.uint64, len(self.numbers))
@@ -75,14 +75,19 @@ class Shard:
             if length > 1:
                 pairs = np.flatnonzero(at[1:] == at[:-1] + 1)
                 at, keys = at[pairs], ids[pairs].astype(np.int64) << 32 | ids[pairs + 1]
-                pairs, ids = np.unique(keys, return_inverse=True)
+                order = np.argsort(keys)
+                keys = keys[order]
+                new = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+                ids = np.empty(len(keys), np.int32)
+                ids[order] = np.cumsum(new, dtype=np.int32) - 1
+                pairs = keys[new]
                 hashes = mixed(hashes[pairs >> 32], hashes[pairs & 0xFFFFFFFF])
             if not len(at):
                 return
             counts = np.bincount(ids, minlength=len(hashes))
-            kept = (counts > 0) & keep(hashes, counts)
+            kept = (counts > 0) & keep(length, hashes, counts)
             rows = kept[ids]
-            at, ids = at[rows], (np.cumsum(kept) - 1)[ids[rows]]
+            at, ids = at[rows], (np.cumsum(kept, dtype=np.int32) - 1)[ids[rows]]
             hashes, counts = hashes[kept], counts[kept]
             first = np.empty(len(hashes), np.int64)
             first[ids] = at
@@ -119,28 +124,37 @@ def shards(batches: Iterator[pd.DataFrame], shard_bytes: int) -> Iterator[tuple[
         yield size, langs
 
 
-def candidate_marks(texts: DataFrame, total: int, least_count: int, longest: int, shard_bytes: int) -> np.ndarray:
-    """The bitmap of all phrases that are frequent in some shard, in words of 64 marks."""
+def marked(marks: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    bit = hashes % np.uint64(MARKS)
+    return marks[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
+
+
+def candidate_marks(texts: DataFrame, total: int, least_count: int, lengths: range, shorter: np.ndarray, shard_bytes: int) -> np.ndarray:
+    """``shorter``, a bitmap in words of 64 marks, with all phrases of the given lengths that may be frequent."""
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def mine(batches):
         for size, langs in shards(batches, shard_bytes):
-            marks = np.zeros(MARKS // 64, np.uint64)
+            # What shards leave out, at most one occurrence in each, adds up to half the least count at most.
+            left_out = int(least_count * size >= 2 * total)
+            keep = lambda length, hashes, counts: counts > left_out if length in lengths else marked(known.value, hashes)
             for lang, shard in langs.items():
-                frequent = lambda hashes, counts: counts * total >= least_count * size
-                for *_, hashes in shard.phrases(lang, longest, frequent):
-                    bit = hashes % np.uint64(MARKS)
-                    np.bitwise_or.at(marks, bit >> np.uint64(6), np.uint64(1) << (bit & np.uint64(63)))
-            slots = np.flatnonzero(marks)
-            yield pd.DataFrame({"slot": slots.astype(np.int32), "marks": marks[slots].view(np.int64)})
+                for length, _, counts, hashes in shard.phrases(lang, lengths[-1], keep):
+                    if length in lengths:
+                        yield pd.DataFrame({"hash": hashes.view(np.int64), "f": counts - left_out})
 
     def pack(batches):
         for found in batches:
             yield pd.DataFrame({"slots": [found["slot"].to_numpy().tobytes()], "marks": [found["marks"].to_numpy().tobytes()]})
 
-    found = texts.mapInPandas(mine, "slot int, marks long").groupBy("slot").agg(F.bit_or("marks").alias("marks"))
-    marks = np.zeros(MARKS // 64, np.uint64)
-    for row in found.mapInPandas(pack, "slots binary, marks binary").collect():
-        marks[np.frombuffer(row["slots"], np.int32)] = np.frombuffer(row["marks"], np.uint64)
+    reported = texts.mapInPandas(mine, "hash long, f long").groupBy("hash").agg(F.sum("f").alias("f"))
+    bit = F.col("hash").bitwiseAND(MARKS - 1)
+    slots = reported.where(F.col("f") + least_count // 2 >= least_count).select(
+        F.shiftright(bit, 6).cast("int").alias("slot"), F.expr("shiftleft(1L, CAST(hash & 63 AS INT))").alias("mark")
+    )
+    marks = shorter.copy()
+    for row in slots.groupBy("slot").agg(F.bit_or("mark").alias("marks")).mapInPandas(pack, "slots binary, marks binary").collect():
+        marks[np.frombuffer(row["slots"], np.int32)] |= np.frombuffer(row["marks"], np.uint64)
     return marks
 
 
@@ -156,16 +170,17 @@ def phrase_counts(
     texts = documents.select(F.coalesce(F.col(quoted(lang)), F.lit("und")).alias("lang"), F.col(quoted(text)).alias("text")).where("text IS NOT NULL")
     total = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     texts = texts.coalesce(total // shard_bytes + 1)
-    marks = texts.sparkSession.sparkContext.broadcast(candidate_marks(texts, total, least_count, longest, shard_bytes))
-
-    def marked(hashes, counts):
-        bit = hashes % np.uint64(MARKS)
-        return marks.value[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
+    marks = np.zeros(MARKS // 64, np.uint64)
+    for lengths in (range(1, 3), range(3, longest + 1)):
+        if lengths:
+            marks = candidate_marks(texts, total, least_count, lengths, marks, shard_bytes)
+    candidates = texts.sparkSession.sparkContext.broadcast(marks)
+    keep = lambda length, hashes, counts: marked(candidates.value, hashes)
 
     def count(batches):
         for _, langs in shards(batches, shard_bytes):
             for name, shard in langs.items():
-                for length, first, counts, _ in shard.phrases(name, longest, marked):
+                for length, first, counts, _ in shard.phrases(name, longest, keep):
                     for start in range(0, len(first), FRAME_ROWS):
                         some = slice(start, start + FRAME_ROWS)
                         yield pd.DataFrame({"lang": name, "phrase": shard.spelled(first[some], length), "f": counts[some]})
