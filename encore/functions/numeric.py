@@ -41,8 +41,11 @@ def text_as_decimal(text: Column | str) -> Column:
 
 def text_truncated(text: Column | str) -> Column:
     """Text of a number as ``decimal(18,0)``, cut at the decimal point; NULL when empty or not a number."""
-    nines = F.regexp_replace(blank_to_null(text), r"(\.[0-9]{9})[0-9]+", "$1")  # digits that a cast would round
-    return nines.try_cast(WIDE).try_cast("long").cast(WHOLE)
+    raw = blank_to_null(text)
+    # Further digits would be rounded by a cast; with an exponent they can belong to the whole part.
+    nines = F.regexp_replace(raw, r"^([^eE]*\.[0-9]{9})[0-9]+$", "$1")
+    exact = F.when(raw.rlike("[eE]"), raw.try_cast("decimal(38,19)").try_cast("long")).otherwise(nines.try_cast(WIDE).try_cast("long"))
+    return exact.cast(WHOLE)
 
 
 def is_whole_in_range(d: Column, lo: int, hi: int) -> Column:

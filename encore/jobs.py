@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from encore.plans import (
     approx_jobs,
+    corrections,
     dimension_jobs,
     graph_jobs,
     incremental,
@@ -128,6 +129,8 @@ JOBS = {
     "numeric_scale_zero": operator_jobs.numeric_scale_zero,
     "audit_primary_key": quality.audit_primary_keys,
     "identity_column": star_jobs.assign_identity,
+    "concurrent_sessions": reports.concurrent_sessions,
+    "correct_rewritten_files": corrections.correct_rewritten_files,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
@@ -216,6 +219,8 @@ REFERENCE_SQL = {
     "numeric_scale_zero": "plans/truncated_numbers.sql",
     "audit_primary_key": "plans/duplicate_primary_keys.sql",
     "identity_column": "plans/dense_songplay_ids.sql",
+    "concurrent_sessions": "plans/concurrent_sessions.sql",
+    "correct_rewritten_files": "plans/rewritten_file_changes.sql",
 }
 
 # Streaming jobs take a landing folder of log files instead of a table folder;

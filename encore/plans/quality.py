@@ -100,8 +100,8 @@ DATE_IN_NAME = r"(\d{4}-\d{2}-\d{2})"
 
 
 def name_date(path_col: str) -> F.Column:
-    """The YYYY-MM-DD date in a file name (NULL when there is none)."""
-    return F.to_date(F.nullif(F.regexp_extract(F.col(path_col), DATE_IN_NAME, 1), F.lit("")), "yyyy-MM-dd")
+    """The YYYY-MM-DD date in a file name (NULL when there is none, or no such day)."""
+    return F.try_to_date(F.regexp_extract(F.col(path_col), DATE_IN_NAME, 1), "yyyy-MM-dd")
 
 
 def late_event_report(spark: SparkSession, base: str) -> DataFrame:

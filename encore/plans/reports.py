@@ -16,6 +16,7 @@ from encore.functions.calendar import epoch_millis_to_ts, ts_weekday_name, week_
 from encore.functions.text import platform, state_codes
 from encore.operators.matching import exact_match_flag
 from encore.operators.sequences import gap_sessions, value_runs
+from encore.operators.sweep import ends_of, running_counts
 from encore.plans.events import distinct_rows, known_user, listener_text, plays, with_time
 from encore.sources import tables as src
 
@@ -313,3 +314,23 @@ def user_level_history(spark: SparkSession, base: str) -> DataFrame:
         epoch_millis_to_ts("next_start_ms").alias("valid_to"),
         F.col("next_start_ms").isNull().alias("is_current"),
     )
+
+
+def concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Users who play in several sessions at once: the greatest number, when it was first reached, and for how long sessions overlapped.
+
+    A play runs for its whole seconds.  Plays of one session are first joined, so each session counts once.
+    """
+    p = known_user(plays(_events(spark, base))).select("uid", "session_id", "ts", (F.col("length").cast("long") * 1000).alias("ms"))
+    p = p.where("uid IS NOT NULL AND ts IS NOT NULL AND ms > 0").withColumn("end", F.col("ts") + F.col("ms"))
+    of_session = running_counts(ends_of(p, ["uid", "session_id"], "ts", "end"), ["uid", "session_id"], "at", "change")
+    busy = lambda count, least: (F.col(count) >= least).cast("int")
+    switches = of_session.withColumn("change", busy("count_after", 1) - busy("count_before", 1))
+    of_user = running_counts(switches, ["uid"], "at", "change")
+    # Time with two sessions or more: ends of such stretches less their starts.
+    shared = F.sum((busy("count_before", 2) - busy("count_after", 2)) * F.col("at"))
+    peak = F.max(F.struct("count_after", (-F.col("at")).alias("before")))
+    return of_user.groupBy("uid").agg(peak.alias("peak"), shared.alias("ms")).where("peak.count_after > 1").select(
+        F.col("uid").alias("user_id"), F.col("peak.count_after").alias("peak_sessions"),
+        epoch_millis_to_ts(-F.col("peak.before")).alias("peak_at"), (F.col("ms") / 1000).alias("shared_seconds"),
+    )

@@ -31,15 +31,17 @@ def songplays_rows(
     staged_songs: DataFrame,
     plays_only: bool = False,
     ignore_trailing_blanks: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Fact rows without ids: every event joined to each catalogue row with equal artist and title.
 
     An event with no match keeps one row with NULL ``song_id`` and ``artist_id``;
     a missing user becomes -1.  ``plays_only`` keeps only ``NextSong`` events;
-    ``ignore_trailing_blanks`` compares keys with trailing spaces removed.
+    ``ignore_trailing_blanks`` compares keys with trailing spaces removed.  Event columns
+    in ``keep`` follow the fact's own.
     """
     ev = plays(staged_events) if plays_only else staged_events
-    ev = ev.select("ts", "user_id", "level", "session_id", "location", "user_agent", "artist", "song")
+    ev = ev.select("ts", "user_id", "level", "session_id", "location", "user_agent", "artist", "song", *keep)
     key_fn = rtrim_blanks if ignore_trailing_blanks else None
     joined = left_join_two_keys(ev, staged_songs, key_fn=key_fn)
     return joined.select(
@@ -51,6 +53,7 @@ def songplays_rows(
         "session_id",
         "location",
         "user_agent",
+        *keep,
     )
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from encore.session import get_session
 
-RAW_TABLES = ("log_events", "log_lines", "song_records", "song_lines", "file_arrivals", "log_jsonpaths")
+RAW_TABLES = ("log_events", "log_lines", "song_records", "song_lines", "file_arrivals", "log_jsonpaths", "log_deliveries", "song_deliveries")
 
 
 def data_dir(name: str) -> str:

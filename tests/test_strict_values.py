@@ -10,6 +10,7 @@ from encore.functions.numeric import text_truncated, truncate_whole, whole_text_
 from encore.operators.constraints import key_text
 from encore.operators.matching import rtrim_blanks
 from encore.sources import json_logs
+from encore.sources.json_songs import split_json_objects
 from encore.versioned import VersionedFolder
 
 
@@ -20,6 +21,17 @@ def test_numbers_are_cut_not_rounded(spark):
     assert [int(x) for x in row] == [218, -3, 218]
 
 
+def test_digits_behind_the_point_count_with_an_exponent(spark):
+    texts = {"1.23456789012e11": 123456789012, "-2.5E1": -25, "19e-1": 1, "1e30": None, "x": None}
+    row = spark.range(1).select(*[text_truncated(F.lit(t)) for t in texts]).first()
+    assert [x if x is None else int(x) for x in row] == list(texts.values())
+
+
+def test_song_files_with_constants_that_json_lacks_are_refused():
+    assert split_json_objects('{"duration": NaN}') is split_json_objects('{"a": [-Infinity]}') is None
+    assert split_json_objects(' {"a": 1}\n{} ') == ['{"a": 1}', "{}"]
+
+
 def test_tiny_fractions_are_no_whole_numbers(spark):
     texts = {"1.00000000001": None, "1.0": 1, "1e3": 1000, "12": 12, "1.5": None}
     row = spark.range(1).select(*[whole_text_value(F.lit(t), "long") for t in texts]).first()
@@ -45,7 +57,7 @@ def test_only_blanks_are_trimmed(spark):
 def test_a_line_is_exactly_one_object(spark, by):
     # Made-up lines, most of them deliberately broken.
     good = ['{"auth":"a","ts":1}', ' {"ts": 1} ']
-    bad = ['{"ts":1}] garbage', "{'ts':1}", '{"ts":1} {"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1', "[1]", "7", '{"ts":1} x']
+    bad = ['{"ts":1}] garbage', "{'ts':1}", '{"ts":1} {"ts":2}', '{"ts":1},{"ts":2}', '{"ts":1', "[1]", "7", '{"ts":1} x', '{"ts":NaN}', '{"a":-Infinity,"ts":1}']
     lines = spark.createDataFrame([("f", i, b) for i, b in enumerate(good + bad)], "file_path string, line_no int, body string")
     keys = ["ts"] if by.endswith("key") else ["$['ts']"]
     got = {r.line_no: r._malformed for r in getattr(json_logs, by)(lines, keys).collect()}
