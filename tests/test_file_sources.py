@@ -4,11 +4,14 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from encore.plans.file_jobs import star_from_files
 from encore.plans.staging import stage_events
 from encore.sources import files, json_logs, json_songs
 from encore.sources import tables as src
+from encore.warehouse import Warehouse
 from tests.conftest import data_dir
 
 PATHS = [
@@ -69,3 +72,36 @@ def test_staged_rows_round_trip_through_json(spark):
     staged = stage_events(events, checked=False)
     # Lengths go through JSON text and are truncated on both sides, so the rows agree exactly.
     assert loaded.exceptAll(staged).count() == 0 and staged.exceptAll(loaded).count() == 0
+
+
+def test_lines_keep_their_numbers_when_tasks_share_a_file(spark):
+    root = tempfile.mkdtemp(prefix="blocks-")
+    for name, n in (("a", 700), ("b", 1), ("c", 350)):
+        _write(root, f"logs/{name}.json", "".join(f"line {i} {'x' * (i % 40)}\n" for i in range(1, n + 1)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000b")
+    try:
+        got = files.log_file_lines(spark, f"file://{root}/logs/", root=f"file:{root}/logs").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(got) == 1051 and all(r.body.split()[1] == str(r.line_no) for r in got)
+
+
+def test_a_bad_record_stops_the_refresh_before_the_star(spark):
+    root = tempfile.mkdtemp(prefix="refresh-")
+    # Made-up files; the second log line has no closing brace.
+    play = '{"auth":"Logged In","userId":"7","ts":1000,"page":"NextSong","artist":"Alpha","song":"One","firstName":"A","lastName":"B","gender":"F","level":"paid","sessionId":4}\n'
+    song = json.dumps({"num_songs": 1, "song_id": "SO1", "artist_id": "AR1", "artist_name": "Alpha", "title": "One", "duration": 1.5})
+    _write(root, "song_data/A/B/TRA.json", song)
+    _write(root, "paths.json", json.dumps({"jsonpaths": PATHS}))
+    _write(root, "good/2018/11/a.json", play * 2)
+    _write(root, "bad/2018/11/a.json", play + play.replace("}", ""))
+    wh = Warehouse.fresh(spark)
+    for _ in range(2):  # a second run doubles nothing
+        plays = star_from_files(spark, f"{root}/good/", f"{root}/song_data/", f"{root}/paths.json", wh)
+        assert [(r.song_id, r.user_id, r.session_id) for r in plays.collect()] == [("SO1", 7, 4)] * 2
+    with pytest.raises(Exception, match="malformed"):
+        star_from_files(spark, f"{root}/bad/", f"{root}/song_data/", f"{root}/paths.json", wh)
+    assert [wh.row_count(t) for t in ("songplays", "users", "songs", "artists", "time")] == [0] * 5
+    with pytest.raises(ValueError):
+        files.jsonpaths_of_file(spark, f"{root}/song_data/A/B/TRA.json")
