@@ -17,6 +17,7 @@ from encore.plans import (
     model_jobs,
     operator_jobs,
     quality,
+    rebuild,
     reports,
     similarity_jobs,
     star_jobs,
@@ -131,6 +132,8 @@ JOBS = {
     "identity_column": star_jobs.assign_identity,
     "concurrent_sessions": reports.concurrent_sessions,
     "correct_rewritten_files": corrections.correct_rewritten_files,
+    "rebuild_star_from_staging": rebuild.rebuild_star_from_staging,
+    "erase_departed_users": rebuild.erase_departed_users,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
@@ -221,6 +224,7 @@ REFERENCE_SQL = {
     "identity_column": "plans/dense_songplay_ids.sql",
     "concurrent_sessions": "plans/concurrent_sessions.sql",
     "correct_rewritten_files": "plans/rewritten_file_changes.sql",
+    "rebuild_star_from_staging": "plans/changed_matches.sql",
 }
 
 # Streaming jobs take a landing folder of log files instead of a table folder;

@@ -54,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self.root = (root or f"{default_root(spark)}/{database}").rstrip("/")
         self.database = database
+        self._made: set[tuple[str, str]] = set()
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
 
@@ -68,7 +69,16 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def new_location(self, name: str) -> str:
-        return f"{self.root}/{name}/v-{_token()}"
+        version = f"v-{_token()}"
+        self._made.add((name, version))
+        return f"{self.root}/{name}/{version}"
+
+    def discard(self, location: str) -> bool:
+        """Delete a table folder if this object made it; returns whether it did."""
+        if tuple(location.rstrip("/").split("/")[-2:]) not in self._made:
+            return False
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{name}")

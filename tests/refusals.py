@@ -40,6 +40,7 @@ JOB_RULES = {
     "layout_sorted": ("songs",),
     "layout_replicated": ("songplays", "songs"),
     "append_columns": ("songplays",),
+    "rebuild_star_from_staging": ("log_events_staging", "songplays", "users", "time"),
 }
 
 
