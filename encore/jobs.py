@@ -235,4 +235,5 @@ STREAM_REFERENCE_SQL = {
     "stream_plays_per_minute": "streaming/plays_per_minute.sql",
     "stream_active_users_window": "streaming/active_users_hourly_windows.sql",
     "stream_session_windows": "streaming/inactivity_sessions_unnumbered.sql",
+    "stream_late_rows_replay": "streaming/published_day_counts.sql",
 }
