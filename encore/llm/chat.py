@@ -37,12 +37,18 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     return whole.join(inner, "hash", "left_anti").select("conv_id", "n_copies")
 
 
+def escaped(text: Column) -> Column:
+    """Text in which neither ``<|`` nor ``|>`` occurs: a backslash goes between, also where there are some already."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def format_conversations(turns: DataFrame) -> DataFrame:
     """One row per maximal conversation: its turns in order as ``messages`` and rendered as ``text``.
 
     ``turns`` has conv_id, turn, role and text; other columns are left out.  Turns without a conv_id
     belong to no conversation.  Repeated rows count once; turns of the same number are ordered by
-    role and text.  A NULL role is rendered as ``unknown`` and a NULL text as empty.
+    role and text.  A NULL role is rendered as ``unknown`` and a NULL text as empty.  Turn markers within
+    a text or role are escaped, so no text can pose as a turn.
     """
     turns = turns.select("conv_id", "turn", "role", "text").where("conv_id IS NOT NULL")
     message = F.struct("turn", "role", "text")
@@ -53,7 +59,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     shown = F.transform(
         "messages",
         lambda m: F.concat(
-            F.lit("<|"), F.coalesce(m["role"], F.lit("unknown")), F.lit("|>\n"), F.coalesce(m["text"], F.lit("")), F.lit("\n<|end|>")
+            F.lit("<|"), escaped(F.coalesce(m["role"], F.lit("unknown"))), F.lit("|>\n"), escaped(F.coalesce(m["text"], F.lit(""))), F.lit("\n<|end|>")
         ),
     )
     return conversations.select(
