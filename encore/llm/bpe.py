@@ -28,6 +28,8 @@ MARK = "\0"
 #: Bounds of the memory kept between texts: entries, and the longest text that is kept.
 CACHED_CHUNKS = 500_000
 LONGEST_CACHED = 60
+#: Counts kept in each of two generations.
+GENERATION = 120_000
 #: Python's split() takes these separators for white space; Unicode's property doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -61,7 +63,7 @@ class WordBpe:
         self._learn_merges(model["merges"])
         self._index_tokens()
         self.known: dict[str, tuple[int, str, str]] = {}
-        self.word_counts = Counts(lambda word: len(self.encode_word(word)))
+        self.word_counts = Counts(self._count_word)
         self.counts = Counts(self._count_chunk)
         self.pairs: dict[tuple[int, int], bool] = {}
 
@@ -137,6 +139,29 @@ class WordBpe:
             ids.append(token)
         return ids[::-1]
 
+    def _count_word(self, word: str) -> int:
+        """``len(encode_word(word))``, counted along the prefixes instead of followed back."""
+        # Printable ASCII stands for itself among the symbols.
+        text = (word if word.isascii() and word.isprintable() else "".join([self.symbols[b] for b in word.encode()])) + MARK
+        last, counts = [-1] * (len(text) + 1), [0] * (len(text) + 1)
+        known = self.pairs.get
+        for end, (token, length) in self.automaton.iter(text):
+            end += 1
+            if last[end] < 0:
+                start = end - length
+                if start:
+                    before = last[start]
+                    if before < 0:
+                        continue
+                    fits = known((before, token))
+                    if fits is None:
+                        fits = self.pairs[before, token] = self.side_by_side(before, token)
+                    if not fits:
+                        continue
+                last[end] = token
+                counts[end] = counts[start] + 1
+        return counts[-1]
+
     def _words(self, part: str) -> list[str]:
         if not part.isascii():
             # Letters are lowered one by one, so a sigma at the end of a word stays an ordinary one.
@@ -178,9 +203,10 @@ class WordBpe:
 
     def chunk_counts(self, text: str) -> list[int]:
         """Number of ids of each run of text between white space; cheaper than the ids themselves."""
-        for kept in (self.counts, self.word_counts, self.pairs):
-            if len(kept) >= CACHED_CHUNKS:
-                kept.clear()
+        self.counts.age()
+        self.word_counts.age()
+        if len(self.pairs) >= CACHED_CHUNKS:
+            self.pairs.clear()
         return list(map(self.counts.__getitem__, text.split() if not NOT_SPACE.search(text) else NO_WHITE_SPACE.findall(text)))
 
     def encode(self, text: str | None) -> list[int]:
@@ -192,17 +218,28 @@ class WordBpe:
 
 
 class Counts(dict):
-    """Results of a function by text; each is computed when first asked for, and kept unless the text is long."""
+    """Results of a function by text, kept in two generations unless the text is long.
+
+    When the younger one is full, it becomes the older one, and only what is asked for again moves on.
+    """
 
     def __init__(self, count: Callable[[str], int]):
         self.count = count
+        self.older: dict[str, int] = {}
 
     def __missing__(self, text: str) -> int:
-        n = self.count(text)
+        n = self.older.get(text)
+        if n is None:
+            n = self.count(text)
         if len(text) <= LONGEST_CACHED:
             self[text] = n
         return n
 
+    def age(self) -> None:
+        if len(self) >= GENERATION:
+            self.older = dict(self)
+            self.clear()
+
 
 _LOADED: dict[str, WordBpe] = {}
 

@@ -4,7 +4,8 @@ Lengths are numbers of tokens.  Texts longer than the longest sequence are cut i
 starts, and inside a run without white space only where that alone is too long.  Pieces are dealt into
 groups of bounded size by a hash, and each group is packed on its own, longest pieces first: a piece
 goes where it leaves the least room.  When it fits nowhere, a new sequence opens with the length of
-least cost per token, given what is left to pack.  In the end every sequence shrinks to the smallest
+least cost per token, given what is left to pack: short sequences waste their fixed cost, long ones
+pay for attention.  In the end every sequence shrinks to the smallest
 permitted length that holds its contents.  A group leaves few sequences partly filled, so the loss
 does not grow with the number of groups.
 """
@@ -24,6 +25,8 @@ from encore.llm.columns import quoted
 LENGTHS = (1024, 2048, 4096)
 #: Each sequence costs as much as so many tokens of padding, whatever its length.
 SEQUENCE_COST = 64
+#: Attention makes a sequence of n tokens cost n * n / ATTENTION_TOKENS tokens more.
+ATTENTION_TOKENS = 1 << 15
 GROUP_CHARACTERS = 4_000_000
 
 
@@ -77,7 +80,7 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int]) -> list[tuple[int, li
             if not with_room[room]:
                 rooms ^= 1 << room
         else:
-            cost = lambda length: (length + SEQUENCE_COST) / max(1, min(length, left))
+            cost = lambda length: (length + SEQUENCE_COST + length * length / ATTENTION_TOKENS) / max(1, min(length, left))
             room = min((length for length in lengths if length >= size), key=cost)
             bin_ = len(bins)
             bins.append([])

@@ -248,3 +248,14 @@ def test_empty_tables_give_empty_results(spark):
         licences.find_licences(none), quality_classifier.score_quality(none, labels), packing.pack_documents(none),
     ):
         assert result.count() == 0
+
+
+def test_lengths_are_weighed_against_each_other():
+    pick = random.Random(1)
+    sizes = [min(4096, int(pick.lognormvariate(6.3, 1))) for _ in range(3000)]
+    packed = packing.best_fit(sizes, packing.LENGTHS)
+    used = {length: sum(length == n for n, _ in packed) for length in packing.LENGTHS}
+    assert all(used.values())
+    # The longest sequences only open for texts that need them.
+    assert used[4096] == sum(size > 2048 for size in sizes)
+    assert sum(sizes) > 0.98 * sum(length for length, _ in packed)
