@@ -29,7 +29,7 @@ MARK = "\0"
 CACHED_CHUNKS = 500_000
 LONGEST_CACHED = 60
 #: Counts kept in each of two generations.
-GENERATION = 120_000
+GENERATION = 250_000
 #: Python's split() takes these separators for white space; Unicode's property doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
