@@ -28,8 +28,8 @@ MARK = "\0"
 #: Bounds of the memory kept between texts: entries, and the longest text that is kept.
 CACHED_CHUNKS = 500_000
 LONGEST_CACHED = 60
-#: Counts kept in each of two generations.
-GENERATION = 250_000
+#: Counts kept in each of two generations: for text between white space, and for the words in it.
+CHUNK_COUNTS, WORD_COUNTS = 400_000, 100_000
 #: Python's split() takes these separators for white space; Unicode's property doesn't.
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WHITE_SPACE = regex.compile(r"\p{White_Space}+")
@@ -63,8 +63,8 @@ class WordBpe:
         self._learn_merges(model["merges"])
         self._index_tokens()
         self.known: dict[str, tuple[int, str, str]] = {}
-        self.word_counts = Counts(self._count_word)
-        self.counts = Counts(self._count_chunk)
+        self.word_counts = Counts(self._count_word, WORD_COUNTS)
+        self.counts = Counts(self._count_chunk, CHUNK_COUNTS)
         self.pairs: dict[tuple[int, int], bool] = {}
 
     def _learn_merges(self, merges: list) -> None:
@@ -223,8 +223,8 @@ class Counts(dict):
     When the younger one is full, it becomes the older one, and only what is asked for again moves on.
     """
 
-    def __init__(self, count: Callable[[str], int]):
-        self.count = count
+    def __init__(self, count: Callable[[str], int], generation: int):
+        self.count, self.generation = count, generation
         self.older: dict[str, int] = {}
 
     def __missing__(self, text: str) -> int:
@@ -236,7 +236,7 @@ class Counts(dict):
         return n
 
     def age(self) -> None:
-        if len(self) >= GENERATION:
+        if len(self) >= self.generation:
             self.older = dict(self)
             self.clear()
 
