@@ -16,6 +16,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ SEQUENCE_COST = 64
 #: Attention makes a sequence of n tokens cost n * n / ATTENTION_TOKENS tokens more.
 ATTENTION_TOKENS = 1 << 15
 GROUP_CHARACTERS = 4_000_000
+#: Texts that a worker holds as Python objects at a time; the rest of a batch stays in its Arrow buffers.
+TEXTS_AT_ONCE = 256
+PIECE = ["id", "start", "n_tokens", "n_words", "text"]
 
 
 def parts(chunk: str, longest: int, encoder: WordBpe) -> list[tuple[int, int]]:
@@ -111,15 +115,18 @@ def pack_documents(
     groups = -(-total // group_characters) or 1
     longest = max(lengths)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_once(definition.value)
         for batch in batches:
-            rows = [(id_, *piece) for id_, t in zip(batch["id"], batch["text"]) for piece in pieces(t, longest, encoder)]
-            yield pd.DataFrame(rows, columns=["id", "start", "n_tokens", "n_words", "text"])
+            types = [batch.schema.field("id").type, pa.int32(), pa.int32(), pa.int32(), batch.schema.field("text").type]
+            for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                ids, values = (column.to_pylist() for column in batch.slice(start, TEXTS_AT_ONCE).columns)
+                rows = [(id_, *piece) for id_, t in zip(ids, values) for piece in pieces(t, longest, encoder)]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], PIECE)
 
     def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "start", "text"], ignore_index=True)
-        rows = group[["id", "start", "n_tokens", "n_words", "text"]].to_dict("records")
+        rows = group[PIECE].to_dict("records")
         packed = best_fit(group["n_tokens"].tolist(), lengths)
         return pd.DataFrame(
             [
@@ -131,7 +138,7 @@ def pack_documents(
 
     piece = f"id:{id_type},start:int,n_tokens:int,n_words:int,text:string"
     return (
-        texts.mapInPandas(cut, piece.replace(":", " "))
+        texts.mapInArrow(cut, piece.replace(":", " "))
         .withColumn("group", F.pmod(F.xxhash64("id", "start"), F.lit(groups)))
         .groupBy("group")
         .applyInPandas(pack, f"sequence_id string, length int, n_tokens int, n_words int, pieces array<struct<{piece}>>")
