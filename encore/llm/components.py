@@ -42,6 +42,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.join(smallest, "top").select("id", "component")
 
 
+def with_more_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after ``links`` are added, found from the links between components alone."""
+    if links.isEmpty():
+        return components
+    a, b = links.columns[:2]
+    for side in (a, b):
+        own = components.select(F.col("id").alias(side), F.col("component").alias(f"{side}_part"))
+        links = links.join(own, side, "left")
+    joined = settle(connected_components(links.select(F.coalesce(f"{a}_part", a).alias("a"), F.coalesce(f"{b}_part", b).alias("b"))))
+    further = joined.select(F.col("id").alias("component"), F.col("component").alias("further"))
+    moved = components.join(further, "component", "left").select("id", F.coalesce("further", "component").alias("component"))
+    return moved.union(joined.join(components, "id", "left_anti"))
+
+
 def _node(id: str) -> Column:
     return F.struct(F.xxhash64(id).alias("rank"), F.col(id).alias("id"))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from encore.llm.blocks import dealt_to_blocks, in_groups, whole_groups
 from encore.llm.columns import quoted
-from encore.llm.components import connected_components
+from encore.llm.components import connected_components, with_more_links
 from encore.llm.lineage import settle
 
 #: Two sets of similarity 0.8 share none of 28 bands of 5 values with a probability of 0.00002.
@@ -191,12 +191,10 @@ def find_near_duplicates(
     # One pivot for each set comes first: in large groups most sets choose the same one.
     chosen = F.min(F.struct(F.xxhash64("pivot").alias("rank"), "pivot"))["pivot"]
     with_pivots = in_buckets.where("id != pivot").groupBy(F.col("id").alias("b")).agg(chosen.alias("a")).select("a", "b")
-    links = settle(_confirmed(_similar(with_pivots, sets, percent), texts, words, percent))
-    components = settle(connected_components(links))
+    components = settle(connected_components(_confirmed(_similar(with_pivots, sets, percent), texts, words, percent)))
     for every_pair in (False, True):
         pairs = _across_components(in_buckets, components, classes, percent, every_pair)
-        links = links.union(settle(_confirmed(pairs, texts, words, percent)))
-        components = settle(connected_components(links))
+        components = settle(with_more_links(components, settle(_confirmed(pairs, texts, words, percent))))
     of_class = classes.select("digest", "id").join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     found = prints.where("n_shingles > 0").join(of_class, "digest").select("id", "n_shingles", "component_id")
     alone = prints.where("n_shingles = 0").select("id", "n_shingles", F.col("id").alias("component_id"))
@@ -223,6 +221,8 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) that are linked on their full shingle sets; a's text goes to each group of b's."""
     pairs = settle(pairs)
+    if pairs.isEmpty():
+        return pairs
     groups = pairs.groupBy("a").agg(F.ceil(F.count("*") / TEXTS_PER_CHECK).alias("groups"))
     dealt = pairs.join(groups, "a").select("a", F.pmod(F.xxhash64("b"), "groups").cast("int").alias("group"), "b")
     wanted = dealt.union(dealt.select("a", "group", F.col("a").alias("b")).distinct())

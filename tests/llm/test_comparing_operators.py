@@ -31,6 +31,16 @@ def test_components_of_random_links(spark):
     assert components.connected_components(frame.where("false")).count() == 0
 
 
+def test_links_added_later_give_the_components_of_all_links(spark):
+    pick = random.Random(2)
+    first, later = ([(pick.randrange(200), pick.randrange(200)) for _ in range(80)] for _ in range(2))
+    frames = [spark.createDataFrame(links, "a long, b long") for links in (first, later)]
+    found = components.with_more_links(components.connected_components(frames[0]), frames[1])
+    expected = components.connected_components(frames[0].union(frames[1]))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert sorted(components.with_more_links(found, frames[0].where("false")).collect()) == sorted(expected.collect())
+
+
 def test_chosen_rows_meet_all_rows_of_their_group_once(spark):
     rows = spark.range(60).selectExpr("id", "IF(id < 45, 'hot', 'small') AS g", "id % 5 = 0 AS chosen")
     dealt = blocks.dealt_to_blocks(rows, ["g"], "id", "chosen", block_rows=4)
