@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from encore.plans import (
     approx_jobs,
+    clustering,
     corrections,
     dimension_jobs,
     graph_jobs,
     incremental,
+    key_audit,
     layout_jobs,
     load_jobs,
     model_jobs,
@@ -134,6 +136,8 @@ JOBS = {
     "correct_rewritten_files": corrections.correct_rewritten_files,
     "rebuild_star_from_staging": rebuild.rebuild_star_from_staging,
     "erase_departed_users": rebuild.erase_departed_users,
+    "audit_keys_per_append": key_audit.audit_keys_per_append,
+    "songplays_clustered": clustering.songplays_clustered,
 }
 
 # Job name -> reference SQL file (relative to the package) over views named like the raw tables.
@@ -225,6 +229,7 @@ REFERENCE_SQL = {
     "concurrent_sessions": "plans/concurrent_sessions.sql",
     "correct_rewritten_files": "plans/rewritten_file_changes.sql",
     "rebuild_star_from_staging": "plans/changed_matches.sql",
+    "audit_keys_per_append": "plans/keys_per_append.sql",
 }
 
 # Streaming jobs take a landing folder of log files instead of a table folder;
