@@ -35,24 +35,35 @@ def co_listened_artists(spark: SparkSession, base: str, min_shared: int = 5) ->
 
 
 def near_duplicate_titles(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
-    """Same-artist song pairs whose title word sets have a Jaccard index of at least ``threshold`` (exact)."""
+    """Same-artist song pairs whose title word sets have a Jaccard index of at least ``threshold`` (exact).
+
+    An artist's songs with equal word sets are taken together first.  Two different sets of n words or more that
+    are similar enough share one of the few rarest words of each, so only sets that do are compared.
+    """
     r = src.song_records(spark, base).where(F.col("song_id").isNotNull())
     titles = r.groupBy("song_id").agg(F.min("title").alias("title"))
     songs = r.where(F.col("artist_id").isNotNull()).select("artist_id", "song_id").distinct().join(titles, "song_id")
-    words = songs.select(
-        "artist_id", "song_id", F.concat_ws(SEP, "artist_id", "song_id").alias("item"), F.explode(word_set("title")).alias("word")
-    )
-    sizes = words.groupBy("item").agg(F.count(F.lit(1)).alias("w"))
-    rows = words.select(F.concat_ws(SEP, "artist_id", "word").alias("grp"), "item")
-    pairs = cooccurrence(rows, "grp", "item")
-    sa = sizes.select(F.col("item").alias("item_a"), F.col("w").alias("wa"))
-    sb = sizes.select(F.col("item").alias("item_b"), F.col("w").alias("wb"))
-    j = pairs.join(sa, "item_a").join(sb, "item_b").withColumn("jaccard", F.col("shared") / (F.col("wa") + F.col("wb") - F.col("shared")))
-    a, b = F.split(F.col("item_a"), SEP), F.split(F.col("item_b"), SEP)
-    same_artist = a.getItem(0) == b.getItem(0)
-    return j.where(same_artist & (F.col("jaccard") >= threshold)).select(
-        a.getItem(0).alias("artist_id"), a.getItem(1).alias("song_id_a"), b.getItem(1).alias("song_id_b"), "jaccard"
-    )
+    songs = songs.select("artist_id", "song_id", word_set("title").alias("words")).where(F.size("words") > 0)
+    songs = songs.withColumn("item", F.concat_ws(SEP, "artist_id", F.concat_ws(" ", "words")))
+
+    # Sets that differ by a word or more need this many words to be similar enough.
+    least = threshold / (1 - threshold) - 1e-6 if threshold < 1 else float("inf")
+    sets = songs.where(F.size("words") >= least).select("artist_id", "item", "words").distinct()
+    words = sets.select("item", F.explode(F.transform("words", lambda word: F.concat_ws(SEP, "artist_id", word))).alias("grp"))
+    ranked = words.join(words.groupBy("grp").agg(F.count("*").alias("n")), "grp")
+    ranked = ranked.groupBy("item").agg(F.array_sort(F.collect_list(F.struct("n", "grp"))).alias("by_rarity"))
+    size = F.size("by_rarity")
+    rare = F.slice("by_rarity", F.lit(1), (size - F.ceil(size * F.lit(threshold) - 1e-6) + 1).cast("int"))
+    pairs = cooccurrence(ranked.select("item", F.explode(rare["grp"]).alias("grp")), "grp", "item")
+
+    of = lambda side: songs.select(F.col("item").alias(f"item_{side}"), "artist_id", F.col("song_id").alias(side), F.col("words").alias(f"words_{side}"))
+    equal = of("a").join(of("b").drop("artist_id"), F.col("item_a") == F.col("item_b")).where("a < b")
+    differing = pairs.select("item_a", "item_b").join(of("a"), "item_a").join(of("b").drop("artist_id"), "item_b")
+    both = equal.select("artist_id", "a", "b", "words_a", "words_b").unionByName(differing.select("artist_id", "a", "b", "words_a", "words_b"))
+    jaccard = F.size(F.array_intersect("words_a", "words_b")) / F.size(F.array_union("words_a", "words_b"))
+    return both.select(
+        "artist_id", F.least("a", "b").alias("song_id_a"), F.greatest("a", "b").alias("song_id_b"), jaccard.alias("jaccard")
+    ).where(F.col("jaccard") >= threshold)
 
 
 def song_recommendations(spark: SparkSession, base: str, k: int = 10, neighbours: int = 20) -> DataFrame:

@@ -86,3 +86,22 @@ def test_every_user_gets_ten_recommendations(spark):
     played = {r.user_id: r.n for r in similarity_jobs.listened(spark, base).groupBy("user_id").agg(F.countDistinct("song_id").alias("n")).collect()}
     got = {r.user_id: r.n for r in similarity_jobs.song_recommendations(spark, base).groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert len(got) == users and all(n == min(10, songs - played.get(u, 0)) for u, n in got.items())
+
+
+def test_cooccurrence_with_a_least_count_finds_the_same_pairs(spark):
+    # Made-up memberships: three wide groups, two of them of one size, and many narrow ones.
+    rows = [(g, j) for g in (100, 101, 102) for j in range(40) if g != 102 or j % 2] + [(g, (g * 7 + k * k) % 40) for g in range(60) for k in range(4)]
+    df = spark.createDataFrame(rows, "g int, item int")
+    want = {(r.item_a, r.item_b): r.shared for r in cooccurrence(df, "g", "item").collect()}
+    for least, block in ((2, 10), (3, 10), (4, 10), (5, 10), (4, 1024)):
+        got = {(r.item_a, r.item_b): r.shared for r in cooccurrence(df, "g", "item", block_size=block, min_shared=least).collect()}
+        assert got == {p: n for p, n in want.items() if n >= least}, (least, block)
+
+
+def test_long_titles_that_differ_by_a_word(spark, tmp_path):
+    words = [f"w{i:02d}" for i in range(12)]
+    titles = {"s1": words[:10], "s2": words[1:10], "s3": words[:9] + words[10:11], "s4": words[:10][::-1], "s5": words[:2], "s6": words[:1]}
+    rows = [(artist, f"{s}{artist}", " ".join(t)) for s, t in titles.items() for artist in ("A", "B")]
+    spark.createDataFrame(rows, "artist_id string, song_id string, title string").write.parquet(f"{tmp_path}/song_records.parquet")
+    got = {(r.artist_id, r.song_id_a[:2], r.song_id_b[:2], round(r.jaccard, 6)) for r in similarity_jobs.near_duplicate_titles(spark, str(tmp_path)).collect()}
+    assert got == {(a, *p) for a in ("A", "B") for p in (("s1", "s2", 0.9), ("s1", "s4", 1.0), ("s2", "s4", 0.9))}
