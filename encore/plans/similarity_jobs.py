@@ -25,7 +25,7 @@ def co_listened_artists(spark: SparkSession, base: str, min_shared: int = 5) ->
     """Artist pairs (a < b) sharing at least ``min_shared`` listeners, with the Jaccard index of their listener sets."""
     la = listened(spark, base).select("user_id", "artist_id").distinct()
     sizes = la.groupBy("artist_id").agg(F.count(F.lit(1)).alias("n"))
-    pairs = cooccurrence(la, "user_id", "artist_id").where(F.col("shared") >= min_shared)
+    pairs = cooccurrence(la, "user_id", "artist_id", min_shared=min_shared)
     sa = sizes.select(F.col("artist_id").alias("item_a"), F.col("n").alias("na"))
     sb = sizes.select(F.col("artist_id").alias("item_b"), F.col("n").alias("nb"))
     return pairs.join(sa, "item_a").join(sb, "item_b").select(
