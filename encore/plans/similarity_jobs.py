@@ -1,4 +1,4 @@
-"""Similarity jobs built on block co-occurrence counts: related artists, near-duplicate titles, song recommendations."""
+"""Similarity jobs: related artists, near-duplicate titles and song recommendations."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from encore.functions.text import has_user, user_id_int, word_set
 from encore.operators.cooccurrence import cooccurrence
 from encore.operators.identity import dense_ids
+from encore.operators.neighbours import nearest_items
 from encore.plans.events import plays
 from encore.sources import tables as src
 
@@ -77,33 +78,28 @@ def song_recommendations(spark: SparkSession, base: str, k: int = 10, neighbours
     with the songs they haven't played in order of popularity, so only a user
     who leaves fewer than ``k`` songs of the catalogue unplayed gets fewer.
     """
+    songs = src.song_records(spark, base).where(F.col("song_id").isNotNull()).select("song_id").distinct()
+    songs = dense_ids(songs, "song", [F.col("song_id")])
     plays_by_song = listened(spark, base).groupBy("user_id", "song_id").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = plays_by_song.groupBy("song_id").agg(F.count(F.lit(1)).alias("n"))
-    co = cooccurrence(plays_by_song, "user_id", "song_id")
-    sym = co.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst"), "shared").unionByName(
-        co.select(F.col("item_b").alias("src"), F.col("item_a").alias("dst"), "shared")
-    )
-    ns = listeners.select(F.col("song_id").alias("src"), F.col("n").alias("ns"))
-    nd = listeners.select(F.col("song_id").alias("dst"), F.col("n").alias("nd"))
-    sim = sym.join(ns, "src").join(nd, "dst").select("src", "dst", (F.col("shared") / F.sqrt(F.col("ns") * F.col("nd"))).alias("sim"))
-    top_n = sim.withColumn("_r", F.row_number().over(Window.partitionBy("src").orderBy(F.desc("sim"), "dst"))).where(F.col("_r") <= neighbours)
-    cand = plays_by_song.join(top_n.withColumnRenamed("src", "song_id"), "song_id").groupBy("user_id", F.col("dst").alias("song_id")).agg(
-        F.sum(F.col("sim") * F.log1p("plays")).alias("score")
+    plays_by_song = plays_by_song.join(songs, "song_id").select("user_id", "song", "plays").checkpoint()
+    played = plays_by_song.select("user_id", "song")
+    similar = nearest_items(plays_by_song, "user_id", "song", neighbours)
+    cand = plays_by_song.join(similar, F.col("song") == F.col("item")).groupBy("user_id", F.col("similar").alias("song")).agg(
+        F.sum(F.col("similarity") * F.log1p("plays")).alias("score")
     )
-    played = plays_by_song.select("user_id", "song_id")
-    cand = cand.join(played, ["user_id", "song_id"], "left_anti")
-    songs = src.song_records(spark, base).where(F.col("song_id").isNotNull()).select("song_id").distinct()
-    ranked = songs.join(listeners, "song_id", "left").select("song_id", F.coalesce("n", F.lit(0)).alias("n"))
-    ranked = dense_ids(ranked, "_pos", [F.desc("n"), F.col("song_id")]).select("song_id", "_pos")
+    by_score = Window.partitionBy("user_id").orderBy(F.desc("score"), "song")
+    best = lambda scored: scored.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
+    cand = best(cand.join(played, ["user_id", "song"], "left_anti")).drop("rank").checkpoint()
+
+    listeners = plays_by_song.groupBy("song").agg(F.count(F.lit(1)).alias("n"))
+    ranked = songs.join(listeners, "song", "left").select("song", F.coalesce("n", F.lit(0)).alias("n"))
+    ranked = dense_ids(ranked, "_pos", [F.desc("n"), F.col("song")]).select("song", "_pos")
     users = src.log_events(spark, base).where(has_user("user_id")).select(user_id_int("user_id").alias("user_id")).where("user_id IS NOT NULL").distinct()
     # Among the first (songs played + k) of all songs, at least k are unplayed.
     short = users.join(cand.groupBy("user_id").agg(F.count(F.lit(1)).alias("_found")), "user_id", "left").where(F.coalesce("_found", F.lit(0)) < k)
     short = short.join(played.groupBy("user_id").agg(F.count(F.lit(1)).alias("_played")), "user_id", "left")
     places = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_played", F.lit(0)) + F.lit(k - 1))).alias("_pos")
-    fill = short.select("user_id", places).join(ranked, "_pos").select("user_id", "song_id", (F.lit(-1.0) - F.col("_pos")).alias("score"))
-    fill = fill.join(played, ["user_id", "song_id"], "left_anti")
-    unplayed = cand.unionByName(fill).groupBy("user_id", "song_id").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), "song_id")
-    return unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "user_id", F.col("rank").cast("int"), "song_id", "score"
-    )
+    fill = short.select("user_id", places).join(ranked, "_pos").select("user_id", "song", (F.lit(-1.0) - F.col("_pos")).alias("score"))
+    fill = fill.join(played, ["user_id", "song"], "left_anti")
+    unplayed = cand.unionByName(fill).groupBy("user_id", "song").agg(F.max("score").alias("score"))
+    return best(unplayed).join(songs, "song").select("user_id", F.col("rank").cast("int"), "song_id", "score")

@@ -8,6 +8,7 @@ import regex
 from pyspark.sql import functions as F
 
 from encore.operators.cooccurrence import cooccurrence
+from encore.operators.neighbours import nearest_items
 from encore.plans import similarity_jobs
 from tests.conftest import data_dir, duck_for
 
@@ -105,3 +106,29 @@ def test_long_titles_that_differ_by_a_word(spark, tmp_path):
     spark.createDataFrame(rows, "artist_id string, song_id string, title string").write.parquet(f"{tmp_path}/song_records.parquet")
     got = {(r.artist_id, r.song_id_a[:2], r.song_id_b[:2], round(r.jaccard, 6)) for r in similarity_jobs.near_duplicate_titles(spark, str(tmp_path)).collect()}
     assert got == {(a, *p) for a in ("A", "B") for p in (("s1", "s2", 0.9), ("s1", "s4", 1.0), ("s2", "s4", 0.9))}
+
+
+def test_nearest_items_equal_those_of_all_pairs(spark):
+    # Made-up memberships: six wide groups, one of them holding every item, and many narrow ones.
+    held = {g: {j for j in range(90) if j % (g - 99) == 0} for g in range(100, 106)} | {g: {(g * 7 + k * k) % 60 for k in range(4)} for g in range(50)}
+    holders = {j: {g for g, items in held.items() if j in items} for j in range(90)}
+    want = set()
+    for a in holders:
+        shared = {b: len(holders[a] & holders[b]) / (len(holders[a]) * len(holders[b])) ** 0.5 for b in holders if b != a}
+        want |= {(a, b, round(s, 12)) for s, b in sorted(((s, b) for b, s in shared.items() if s), key=lambda x: (-x[0], x[1]))[:5]}
+    df = spark.createDataFrame([(g, j) for g, items in held.items() for j in items], "g int, item int")
+    for wide in (10, 40, 1000):
+        assert {(r.item, r.similar, round(r.similarity, 12)) for r in nearest_items(df, "g", "item", 5, wide=wide).collect()} == want, wide
+
+
+def test_recommendations_store_no_pairs_of_one_listener(spark, tmp_path):
+    # A made-up listener who played all of 3,000 songs, which makes 4.5 million pairs, and one who played two.
+    plays = spark.range(3002).selectExpr(
+        "'NextSong' AS page", "if(id < 3000, '1', '2') AS user_id", "'A' AS artist", "concat('t', id % 3000) AS song")
+    plays.write.parquet(f"{tmp_path}/log_events.parquet")
+    spark.range(3000).selectExpr("'A' AS artist_name", "'a' AS artist_id", "concat('t', id) AS title", "concat('s', id) AS song_id").write.parquet(
+        f"{tmp_path}/song_records.parquet")
+    sent = nearest_items(spark.range(3000).selectExpr("1 AS g", "id AS item"), "g", "item", 20)
+    assert sent.count() == 60_000
+    got = similarity_jobs.song_recommendations(spark, str(tmp_path)).collect()
+    assert {r.user_id for r in got} == {2} and len(got) == 10
