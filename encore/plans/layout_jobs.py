@@ -52,6 +52,21 @@ def replicated(df: DataFrame, limit: int | None = None) -> DataFrame:
     return F.broadcast(df) if lim > 0 and estimated_bytes(df) <= lim else df
 
 
+def with_dimensions(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """``fact`` left-joined to each dimension, whose first column equals the fact's column that names it.
+
+    Plays without any of these keys match nothing and stay out of the joins: a join that moves
+    rows by key would bring all of them, most of the fact, to one task.
+    """
+    keyed = F.coalesce(*dimensions).isNotNull()
+    joined, unmatched = fact.where(keyed), fact.where(~keyed)
+    for key, dimension in dimensions.items():
+        own, *others = dimension.columns
+        joined = joined.join(dimension, joined[key] == dimension[own], "left").drop(own)
+        unmatched = unmatched.select("*", *[F.lit(None).cast(dimension.schema[c].dataType).alias(c) for c in others])
+    return joined.unionByName(unmatched)
+
+
 def songplays_with_calendar(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
     """Fact rows joined to the time dimension on ``start_time`` through co-located buckets."""
     wh = wh or Warehouse.fresh(spark)
@@ -77,10 +92,8 @@ def songplays_enriched(spark: SparkSession, base: str, wh: Warehouse | None = No
     sp = wh.table("songplays")
     songs = replicated(wh.table("songs").select(F.col("song_id").alias("_sid"), "title", "duration"))
     artists = replicated(wh.table("artists").select(F.col("artist_id").alias("_aid"), F.col("name").alias("artist_name")))
-    return (
-        sp.join(songs, sp.song_id == songs._sid, "left")
-        .join(artists, sp.artist_id == artists._aid, "left")
-        .select("start_time", "user_id", "song_id", "artist_id", "title", "duration", "artist_name")
+    return with_dimensions(sp, {"song_id": songs, "artist_id": artists}).select(
+        "start_time", "user_id", "song_id", "artist_id", "title", "duration", "artist_name"
     )
 
 

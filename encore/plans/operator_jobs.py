@@ -15,7 +15,7 @@ from encore.functions.calendar import epoch_millis_to_ts, ts_day, ts_hour, ts_mo
 from encore.functions.numeric import truncate_whole, whole_text_to_int
 from encore.operators.matching import left_join_two_keys as join_two_keys
 from encore.plans import pipeline, star
-from encore.plans.layout_jobs import replicated
+from encore.plans.layout_jobs import replicated, with_dimensions
 from encore.plans.staging import stage_events, stage_songs
 from encore.schema import ALL_TABLES, SPECS, TIME
 from encore.sources import json_logs, json_songs
@@ -138,8 +138,7 @@ def layout_replicated(spark: SparkSession, base: str, wh: Warehouse | None = Non
     for name in ("songplays", "songs"):
         wh.replace(SPECS[name], pipeline.star_rows(name, ev, so))
     songs = replicated(wh.table("songs").select(F.col("song_id").alias("_sid"), "title"))
-    sp = wh.table("songplays")
-    return sp.join(songs, sp.song_id == songs._sid, "left").select("songplay_id", "start_time", "song_id", "title")
+    return with_dimensions(wh.table("songplays"), {"song_id": songs}).select("songplay_id", "start_time", "song_id", "title")
 
 
 def layout_sorted(spark: SparkSession, base: str, wh: Warehouse | None = None) -> DataFrame:
