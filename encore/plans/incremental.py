@@ -136,7 +136,9 @@ def load_files_in_order(spark: SparkSession, events: DataFrame, arrivals: DataFr
     # One value per batch: bounded by ``batch_limit``.
     batches = [r[0] for r in plan.select("batch").distinct().orderBy("batch").collect()]
     if len(landing.keys()) < len(batches):
-        landing.write(events.join(plan.select("log_file", "batch"), "log_file"), keys=batches)
+        # The rows of a batch come together first, else every task would add a file to every batch.
+        landing.write(events.join(plan.select("log_file", "batch"), "log_file").hint("rebalance", "batch"), keys=batches)
+    landed = landing.read()
     done = {int(k) for k in staging.keys()}
     ran = 0
     for b in batches:
@@ -144,8 +146,8 @@ def load_files_in_order(spark: SparkSession, events: DataFrame, arrivals: DataFr
             continue
         if max_batches is not None and ran >= max_batches:
             return False
-        landed = landing.read().where(F.col("batch") == F.lit(b)).drop("batch")
-        staging.write(stage_events(landed, keep=("log_file",)).withColumn("batch", F.lit(b)), keys=[b])
+        rows = landed.where(F.col("batch") == F.lit(b)).drop("batch")
+        staging.write(stage_events(rows, keep=("log_file",)).withColumn("batch", F.lit(b)), keys=[b])
         ran += 1
     return True
 
