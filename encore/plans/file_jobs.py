@@ -23,7 +23,8 @@ def star_from_files(
     wh.reset(ALL_TABLES)
     lines = files.log_records(spark, log_prefix)
     pipeline.append_table(wh, "log_events_staging", json_logs.strict(json_logs.parse_lines(lines, paths)))
-    songs = json_songs.parse_files(files.song_file_texts(spark, song_prefix))
+    # A task opens few song files, so their texts are gathered first: the table would get a file from each task.
+    songs = json_songs.parse_files(files.song_file_texts(spark, song_prefix).hint("rebalance"))
     pipeline.append_table(wh, "songs_staging", json_songs.strict(songs))
     pipeline.build_star(wh, wh.table("log_events_staging"), wh.table("songs_staging"))
     return wh.table("songplays")

@@ -105,3 +105,16 @@ def test_a_bad_record_stops_the_refresh_before_the_star(spark):
     assert [wh.row_count(t) for t in ("songplays", "users", "songs", "artists", "time")] == [0] * 5
     with pytest.raises(ValueError):
         files.jsonpaths_of_file(spark, f"{root}/song_data/A/B/TRA.json")
+
+
+def test_songs_of_many_files_are_stored_together(spark):
+    root = tempfile.mkdtemp(prefix="many-")
+    _write(root, "logs/a.json", '{"auth":"Guest","userId":"","ts":4,"page":"Home","level":"free","sessionId":4}\n')
+    _write(root, "paths.json", json.dumps({"jsonpaths": PATHS}))
+    for i in range(300):
+        song = {"num_songs": 1, "song_id": f"SO{i}", "artist_id": "AR1", "artist_name": "Alpha", "title": "One", "duration": 1.5}
+        _write(root, f"songs/{i % 7}/{i}.json", json.dumps(song))
+    wh = Warehouse.fresh(spark)
+    star_from_files(spark, f"{root}/logs/", f"{root}/songs/", f"{root}/paths.json", wh)
+    assert wh.row_count("songs_staging") == 300
+    assert len(wh.table("songs_staging").inputFiles()) == 1
