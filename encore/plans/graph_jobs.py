@@ -2,14 +2,13 @@
 
 Edges count how often one artist's play is followed, in the same session, by
 a different artist's play.  Ranks are iterated as DataFrame joins and
-aggregations over the edge list; every few iterations the rank table is
-checkpointed to the shared checkpoint folder (cutting lineage) and the change
-is measured, until it is below the tolerance.
+aggregations over the edge list, along which only nodes that still change pass
+anything on, until none changes by more than the tolerance.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators.sequences import consecutive_pairs
@@ -27,52 +26,55 @@ def transition_edges(events: DataFrame) -> DataFrame:
     return moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
 
 
+def unsettled(tol: float) -> Column:
+    """Whether a node has received more than ``tol`` times what it has passed on."""
+    return F.col("r") > F.lit(tol) * F.col("x")
+
+
+def pass_on(state: DataFrame, shares: DataFrame, tol: float) -> DataFrame:
+    """One step of the walk: unsettled nodes (id, x, r) send ``r`` along their edges (from, id, p), the others wait."""
+    moving = unsettled(tol)
+    sent = state.where(moving).select(F.col("id").alias("from"), "r")
+    arrived = shares.join(sent, "from").select("id", F.lit(0.0).alias("x"), (F.col("p") * F.col("r")).alias("r"))
+    kept = state.select("id", F.when(moving, F.col("x") + F.col("r")).otherwise(F.col("x")).alias("x"),
+                        F.when(moving, 0.0).otherwise(F.col("r")).alias("r"))
+    return kept.unionByName(arrived).groupBy("id").agg(F.sum("x").alias("x"), F.sum("r").alias("r"))
+
+
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-8, check_every: int = 10,
              max_iter: int = 2000) -> DataFrame:
     """Stationary ranks (summing to 1) of the damped walk; nodes without out-edges jump uniformly.
 
-    Ranks are kept as ``rank(v) = y(v) + c``: ``y`` is the mass that arrived
-    along edges (only nodes with in-edges carry it) and ``c`` the share every
-    node gets from teleports and dangling nodes, a single number.  A step is
+    Jumps bring every node the same share, so ranks are proportional to the solution of
 
-        y'(v) = d * (sum_u p(u, v) * y(u) + c * w_in(v)),   c' = (1 - sum(y')) / n
+        x(v) = 1 + d * sum_u p(u, v) * x(u)
 
-    where ``w_in(v)`` is the summed edge probability into v: one join of the
-    edges with ``y``, one aggregation and one sum per step.  Every
-    ``check_every`` steps ``y`` is checkpointed (cutting lineage) and the largest
-    relative change of any node's rank is compared with ``tol``.  Ranks that
-    still change more after ``max_iter`` steps are an error.
+    Each node holds the part of ``x`` that it has passed on and the rest ``r`` that has arrived since.
+    A step passes ``r`` along the out-edges of those nodes alone where it exceeds ``tol`` times ``x``:
+    most nodes settle in a few steps, and later ones move few rows.  Edges stay where their source
+    is; the nodes, far fewer, are checkpointed after each step (cutting lineage).  Every ``check_every``
+    steps the walk ends if no node has more to pass on; after ``max_iter`` steps that is an error.
     """
     spark = nodes.sparkSession
     checkpoint_root(spark)
-    n = nodes.count()
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
-    norm = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("total_w")).alias("p")).checkpoint(eager=True)
-    w_in = norm.groupBy(F.col("dst").alias("node")).agg(F.sum("p").alias("w_in")).checkpoint(eager=True)
-    n_in = w_in.count()  # nodes with in-edges; the others only ever hold c
-    y = w_in.select("node", F.lit(0.0).alias("y"))
-    c = 1.0 / n
-    prev_y, prev_c, cached = y, c, None
+    ids = nodes.select("node", F.monotonically_increasing_id().alias("id")).checkpoint()
+    total = edges.groupBy("src").agg(F.sum("w").alias("total_w"))
+    source = ids.select(F.col("node").alias("src"), F.col("id").alias("from"))
+    target = ids.select(F.col("node").alias("dst"), "id")
+    shares = edges.join(total, "src").join(source, "src").join(target, "dst").select(
+        "from", "id", (F.lit(damping) * F.col("w") / F.col("total_w")).alias("p")
+    ).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "from").persist()
+    state = ids.select("id", F.lit(0.0).alias("x"), F.lit(1.0).alias("r"))
     for i in range(1, max_iter + 1):
-        along = norm.join(y.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), (F.col("p") * F.col("y")).alias("v"))
-        spread = w_in.select("node", (F.col("w_in") * F.lit(c)).alias("v"))
-        nxt = along.unionByName(spread).groupBy("node").agg((F.lit(damping) * F.sum("v")).alias("y"))
-        nxt = nxt.checkpoint(eager=True) if i % check_every == 0 else nxt.cache()
-        total = nxt.agg(F.sum("y")).first()[0] or 0.0
-        if cached is not None:
-            cached.unpersist()
-        cached = nxt if i % check_every else None
-        y, c = nxt, (1.0 - total) / n
-        if i % check_every == 0:
-            rank, old = F.col("y") + F.lit(c), F.col("old") + F.lit(prev_c)
-            moved = y.join(prev_y.withColumnRenamed("y", "old"), "node").agg(F.max(F.abs(rank - old) / rank)).first()[0]
-            delta = max(moved or 0.0, abs(c - prev_c) / c if n > n_in else 0.0)
-            prev_y, prev_c = y, c
-            if delta < tol:
-                break
+        state = pass_on(state, shares, tol).checkpoint()
+        if i % check_every == 0 and state.where(unsettled(tol)).isEmpty():
+            break
     else:
         raise RuntimeError(f"ranks have not converged after {max_iter} steps")
-    return nodes.join(y, "node", "left").select("node", (F.coalesce(F.col("y"), F.lit(0.0)) + F.lit(c)).alias("rank"))
+    shares.unpersist()
+    whole = F.col("x") + F.col("r")
+    norm = state.agg(F.sum(whole)).first()[0] or 1.0
+    return ids.join(state, "id").select("node", (whole / F.lit(norm)).alias("rank"))
 
 
 def artist_graph_rank(spark: SparkSession, base: str) -> DataFrame:

@@ -34,6 +34,13 @@ def test_graph_rank_without_convergence_is_an_error(spark):
         graph_jobs.pagerank(edges.selectExpr("src AS node").distinct(), edges, max_iter=10)
 
 
+def test_settled_nodes_send_nothing_along_their_edges(spark):
+    state = spark.createDataFrame([(1, 2.0, 1e-9), (2, 2.0, 0.5)], "id long, x double, r double")
+    shares = spark.createDataFrame([(1, 2, 0.8), (2, 1, 0.4), (2, 3, 0.4)], "`from` long, id long, p double")
+    got = {row.id: (row.x, row.r) for row in graph_jobs.pass_on(state, shares, 1e-8).collect()}
+    assert got == {1: (2.0, pytest.approx(0.2 + 1e-9)), 2: (2.5, 0.0), 3: (0.0, 0.2)}
+
+
 def test_churn_model_scores_every_user(spark):
     base = data_dir("sf0.01")
     out = model_jobs.churn_model(spark, base)
