@@ -20,7 +20,9 @@ from encore.warehouse import checkpoint_root
 def transition_edges(events: DataFrame) -> DataFrame:
     """(src, dst, w): consecutive plays in a session with different artists, counted."""
     p = distinct_rows(plays(events)).where(F.col("artist").isNotNull())
-    p = p.withColumn("_row", F.xxhash64(*[F.col(c) for c in p.columns]))
+    # The pairs read these rows several times; whole events would be shuffled anew for each.
+    checkpoint_root(events.sparkSession)
+    p = p.select("session_id", "item_in_session", "ts", "artist", F.xxhash64(*[F.col(c) for c in p.columns]).alias("_row")).checkpoint()
     pairs = consecutive_pairs(p, "session_id", ["item_in_session", "ts", "_row"], ["artist"], "item_in_session", 1000)
     moves = pairs.where(F.col("prev_artist").isNotNull() & (F.col("prev_artist") != F.col("artist")))
     return moves.groupBy(F.col("prev_artist").alias("src"), F.col("artist").alias("dst")).agg(F.count(F.lit(1)).cast("double").alias("w"))
